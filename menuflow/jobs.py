@@ -16,8 +16,8 @@ from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
 from menuflow.operators import marts
 from menuflow.operators import quality
+from menuflow.plans import forecast as fc
 from menuflow.plans import reports
-from menuflow.schemas import ORDER_DETAILS, PRODUCT_TYPES, PRODUCTS, SALES_ORDERS
 from menuflow.sources.tables import StagedFeeds, delivery_order, read_staged
 
 
@@ -275,6 +275,98 @@ def top_ingredients(spark: SparkSession, root: str, start=None, end=None, k: int
     return ing.top_ingredients(load_warehouse(spark, root).usage_by_day(), start, end, k)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+# Forecasting ---------------------------------------------------------------------
 
-_FEEDS = (PRODUCT_TYPES, PRODUCTS, SALES_ORDERS, ORDER_DETAILS)
+
+def _split_series(lw: LoadedWarehouse, keys=()) -> DataFrame:
+    daily = reports.daily_sales(lw.line_sales(), keys)
+    return fc.chronological_split(fc.daily_features(daily, keys))
+
+
+def _windows(lw: LoadedWarehouse, keys=()) -> DataFrame:
+    split = _split_series(lw, keys)
+    return fc.lookback_windows(fc.scaler_transform(split, keys), keys)
+
+
+def daily_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar features of each day of the revenue series."""
+    return fc.daily_features(reports.daily_sales(load_warehouse(spark, root).line_sales()))
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train, validation and test periods of the daily series."""
+    return _split_series(load_warehouse(spark, root)).select("order_date", "split")
+
+
+def scaler_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population deviation of each feature over train days."""
+    return fc.scaler_fit(_split_series(load_warehouse(spark, root)))
+
+
+def scaler_transform(spark: SparkSession, root: str) -> DataFrame:
+    """All three splits standardised with train statistics."""
+    scaled = fc.scaler_transform(_split_series(load_warehouse(spark, root)))
+    return scaled.select("order_date", "split", *fc.FEATURES)
+
+
+def lookback_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-row lookback samples of each split and the next day's scaled revenue."""
+    return _windows(load_warehouse(spark, root)).select("split", "order_date", "window", "label")
+
+
+def scaler_inverse(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in (previous day) test predictions returned to currency units."""
+    return fc.last_value_predictions(_windows(load_warehouse(spark, root)))
+
+
+def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
+    """Test days with actual revenue and the stand-in prediction."""
+    lw = load_warehouse(spark, root)
+    split = _split_series(lw)
+    windows = fc.lookback_windows(fc.scaler_transform(split))
+    return fc.actual_vs_predicted(split, fc.last_value_predictions(windows))
+
+
+def _fitted(lw: LoadedWarehouse, keys=()) -> DataFrame:
+    return fc.fit_forecasters(_windows(lw, keys), keys)
+
+
+def forecast_train(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the revenue regressor: every round's losses and whether the stopped model keeps it."""
+    history = fc.loss_history(_fitted(load_warehouse(spark, root))).withColumn("series", F.lit("all"))
+    stop = fc.early_stopping(history, keys=["series"])
+    return history.join(stop, "series").select(
+        "round", "loss", "val_loss", (F.col("round") <= F.col("stop_round")).alias("kept"), "stop_round"
+    )
+
+
+def loss_history(spark: SparkSession, root: str) -> DataFrame:
+    """Training and validation loss after each boosting round."""
+    return fc.loss_history(_fitted(load_warehouse(spark, root)))
+
+
+def early_stopping(spark: SparkSession, root: str) -> DataFrame:
+    """The round where validation loss stopped improving for ten rounds."""
+    return fc.early_stopping(fc.loss_history(_fitted(load_warehouse(spark, root))))
+
+
+def forecast_predict(spark: SparkSession, root: str) -> DataFrame:
+    """One-step-ahead test predictions in scaled units."""
+    return fc.scaled_predictions(_fitted(load_warehouse(spark, root)))
+
+
+def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The whole forecast: actual and predicted daily revenue over the test period."""
+    lw = load_warehouse(spark, root)
+    split = _split_series(lw)
+    fitted = fc.fit_forecasters(fc.lookback_windows(fc.scaler_transform(split)))
+    return fc.actual_vs_predicted(split, fc.currency_predictions(fitted))
+
+
+def category_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast per category series: scaling, windows and model per category."""
+    keys = ["category"]
+    lw = load_warehouse(spark, root)
+    split = _split_series(lw, keys)
+    fitted = fc.fit_forecasters(fc.lookback_windows(fc.scaler_transform(split, keys), keys), keys)
+    return fc.actual_vs_predicted(split, fc.currency_predictions(fitted, keys), keys)
