@@ -18,7 +18,10 @@ from menuflow.operators import marts
 from menuflow.operators import quality
 from menuflow.plans import forecast as fc
 from menuflow.plans import reports
-from menuflow.sources.tables import StagedFeeds, delivery_order, read_staged
+from menuflow.session import scratch_dir
+from menuflow.sources import csv_inbox, export
+from menuflow.sources.tables import StagedFeeds, delivery_order, read_staged, read_table
+from menuflow.sources.warehouse import WarehouseStore
 
 
 @dataclass
@@ -145,9 +148,7 @@ def line_sales(spark: SparkSession, root: str) -> DataFrame:
 def details_for_month(spark: SparkSession, root: str, month: str = "2015_06") -> DataFrame:
     """Loaded lines whose order is dated in ``month`` (yyyy_MM)."""
     wh = load_warehouse(spark, root).warehouse
-    from menuflow.sources.export import details_for_month as select_month
-
-    return select_month(wh.sales_orders, wh.order_details, month)
+    return export.details_for_month(wh.sales_orders, wh.order_details, month)
 
 
 # Charts -------------------------------------------------------------------------
@@ -275,6 +276,54 @@ def top_ingredients(spark: SparkSession, root: str, start=None, end=None, k: int
     return ing.top_ingredients(load_warehouse(spark, root).usage_by_day(), start, end, k)
 
 
+# Warehouse tables, marts and exports --------------------------------------------
+
+
+def _stored_warehouse(spark: SparkSession, root: str) -> WarehouseStore:
+    """A new warehouse under the shared checkpoint folder, with every staged delivery applied."""
+    store = WarehouseStore(spark, scratch_dir(spark, "warehouse"))
+    store.apply(ld.with_delivery_order(read_staged(spark, root)))
+    return store
+
+
+def warehouse_init(spark: SparkSession, root: str) -> DataFrame:
+    """Create missing warehouse tables on a loaded warehouse; existing rows are kept."""
+    return _stored_warehouse(spark, root).init()
+
+
+def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild both marts in full from the loaded warehouse; (mart, rows)."""
+    return _stored_warehouse(spark, root).refresh_marts()
+
+
+def monthly_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one orders and one order-lines CSV chunk per order month; count what was written."""
+    wh = load_warehouse(spark, root).warehouse
+    out = scratch_dir(spark, "monthly-export")
+    export.export_monthly_csv(wh.sales_orders, wh.order_details, out)
+    return export.written_month_counts(spark, out)
+
+
+def month_replay(spark: SparkSession, root: str, month: str = "2015_06") -> DataFrame:
+    """Hand one exported month to a new inbox delivery; (feed, rows) per file handed over."""
+    wh = load_warehouse(spark, root).warehouse
+    out = scratch_dir(spark, "monthly-export")
+    export.export_monthly_csv(wh.sales_orders, wh.order_details, out)
+    inbox = scratch_dir(spark, "inbox")
+    return export.replay_month(spark, out, inbox, month)
+
+
+def csv_staging_load(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every raw inbox file and stage the accepted ones; one status row per file."""
+    files = read_table(spark, root, "inbox_files")
+    return csv_inbox.stage_files(files, scratch_dir(spark, "staging"))
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    """Every content fault that makes a raw inbox file unloadable."""
+    return csv_inbox.content_faults(read_table(spark, root, "inbox_files"))
+
+
 # Forecasting ---------------------------------------------------------------------
 
 
