@@ -23,6 +23,7 @@ from the delivery log, so no global ranking window is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -156,11 +157,15 @@ def _existing_rows(existing: DataFrame, feed: str, extra: list[str]) -> DataFram
 def apply_deliveries(
     staged: dict[str, DataFrame],
     existing: dict[str, DataFrame] | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LoadResult:
     """Apply staged deliveries (each row carrying its delivery ``effect``) to a warehouse.
 
     ``existing`` holds the warehouse tables as they are before the run; omit it
-    for a first load. Nothing here collects data to the driver.
+    for a first load. ``materialize`` (for example ``DataFrame.checkpoint``) is
+    applied to each feed's winners and file statuses; later feeds then plan
+    against the stored result instead of repeating the earlier feeds' plans.
+    Nothing here collects data to the driver.
     """
     winners: dict[str, DataFrame] = {}
     appended: dict[str, DataFrame] = {}
@@ -213,6 +218,9 @@ def apply_deliveries(
             F.min(F.struct("pos", "delivery_id", *[F.col(c) for c in carried])).alias("w")
         )
         won = best.select(key, "w.pos", "w.delivery_id", *[f"w.{c}" for c in carried])
+        if materialize is not None:
+            won = materialize(won)
+            status = materialize(status)
         winners[feed] = won
         new_rows = won.where(F.col("pos.effect.epoch") == 1)
         appended[feed] = new_rows.select(*cols, "delivery_id", *extra)

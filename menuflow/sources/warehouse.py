@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
 from menuflow.operators import marts
+from menuflow.session import checkpoint_root
 from menuflow.schemas import (
     FEEDS,
     INGREDIENTS_SCHEMA,
@@ -68,6 +69,7 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        checkpoint_root(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -106,7 +108,7 @@ class WarehouseStore:
             for feed, rows in staged.items()
         }
         existing = {feed: self.read(feed) for feed in FEEDS}
-        result = ld.apply_deliveries(fresh, existing)
+        result = ld.apply_deliveries(fresh, existing, materialize=lambda df: df.checkpoint())
 
         # Materialise everything derived from the current tables before appending to them.
         appended = {feed: result.appended[feed].checkpoint() for feed in FEEDS}
