@@ -18,7 +18,7 @@ from menuflow.operators import marts
 from menuflow.operators import quality
 from menuflow.plans import forecast as fc
 from menuflow.plans import reports
-from menuflow.session import scratch_dir
+from menuflow.session import checkpoint_root, scratch_dir
 from menuflow.sources import csv_inbox, export
 from menuflow.sources.tables import StagedFeeds, delivery_order, read_staged, read_table
 from menuflow.sources.warehouse import WarehouseStore
@@ -53,11 +53,27 @@ class LoadedWarehouse:
         return ing.usage_by_day(marts.lines_by_day_and_type(self.warehouse), self.bridge())
 
 
+_LOADED: dict[tuple[str, str], LoadedWarehouse] = {}
+
+
 def load_warehouse(spark: SparkSession, root: str) -> LoadedWarehouse:
-    """Apply every staged delivery under ``root`` to an empty warehouse."""
-    staged = read_staged(spark, root)
-    result = ld.load_staged(staged)
-    return LoadedWarehouse(staged, result, marts.Warehouse.from_tables(result.appended))
+    """Apply every staged delivery under ``root`` to an empty warehouse, once per session.
+
+    The load is materialised feed by feed with reliable checkpoints in the
+    shared checkpoint folder: each feed's winners and file statuses are stored
+    before the next feed is planned against them, and every later question in
+    the session reads the stored warehouse instead of re-deriving it, as the
+    marts are served from a loaded warehouse in production. The feed folder is
+    treated as immutable for the life of the session.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _LOADED:
+        checkpoint_root(spark)
+        staged = read_staged(spark, root)
+        result = ld.apply_deliveries(ld.with_delivery_order(staged), materialize=lambda df: df.checkpoint())
+        result.files = result.files.checkpoint()
+        _LOADED[key] = LoadedWarehouse(staged, result, marts.Warehouse.from_tables(result.appended))
+    return _LOADED[key]
 
 
 # Warehouse load ------------------------------------------------------------
