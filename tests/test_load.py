@@ -119,3 +119,31 @@ def test_existing_keys_are_never_appended_again(spark):
     appended = {feed: [r[KEYS[feed]] for r in again.appended[feed].collect()] for feed in FEEDS}
     # Only line 5 is new: its order, loaded before this run, now exists.
     assert appended == {"product_types": [], "products": [], "sales_orders": [], "order_details": [5]}
+
+
+def test_two_delivery_ingredients(spark):
+    from menuflow.operators import ingredients as ing
+    from menuflow.sources.tables import delivery_order
+
+    staged = _delivery_rows(spark)
+    wh = marts.Warehouse.from_tables(ld.load_staged(staged).appended)
+    order = delivery_order(staged.deliveries).select("delivery_id", "effect")
+    tokens = ing.split_ingredients(ing.ordered_types(wh.product_types, order))
+    dictionary = ing.ingredient_dictionary(tokens)
+    assert [(r.ingredient_id, r.name) for r in dictionary.orderBy("ingredient_id").collect()] == [
+        (1, "Tomato"),
+        (2, "Basil"),
+        (3, "Ham"),
+    ]
+    bridge = ing.ingredient_bridge(tokens, dictionary)
+    assert sorted((r.product_type_id, r.ingredient) for r in bridge.collect()) == [
+        ("t1", "Basil"),
+        ("t1", "Tomato"),
+        ("t2", "Ham"),
+        ("t2", "Tomato"),
+    ]
+    uses = ing.usage_by_day(marts.lines_by_day_and_type(wh), bridge)
+    totals = {r.ingredient: r.uses for r in uses.groupBy("ingredient").agg(F.sum("uses").alias("uses")).collect()}
+    assert totals == {"Tomato": 4, "Ham": 2, "Basil": 2}
+    mart = marts.ingredient_usage(wh, bridge)
+    assert mart.count() == 8

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from menuflow import jobs
-from menuflow.operators import load_sql, quality_sql
+from menuflow.operators import ingredients_sql, load_sql, quality_sql
 from menuflow.plans import reports_sql
 from tests.conftest import data_dir
 
@@ -50,6 +50,13 @@ PAIRS = {
     "month_replay": (jobs.month_replay, reports_sql.MONTH_REPLAY_SQL),
     "daily_features": (jobs.daily_features, reports_sql.DAILY_FEATURES_SQL),
     "chronological_split": (jobs.chronological_split, reports_sql.CHRONOLOGICAL_SPLIT_SQL),
+    "split_ingredients": (jobs.split_ingredients, ingredients_sql.SPLIT_INGREDIENTS_SQL),
+    "ingredient_dictionary": (jobs.ingredient_dictionary, ingredients_sql.INGREDIENT_DICTIONARY_SQL),
+    "ingredient_bridge": (jobs.ingredient_bridge, ingredients_sql.INGREDIENT_BRIDGE_SQL),
+    "ingredient_usage": (jobs.ingredient_usage, ingredients_sql.INGREDIENT_USAGE_SQL),
+    "ingredient_usage_by_day": (jobs.ingredient_usage_by_day, ingredients_sql.INGREDIENT_USAGE_BY_DAY_SQL),
+    "top_ingredients": (jobs.top_ingredients, ingredients_sql.TOP_INGREDIENTS_SQL),
+    "ingredient_spelling_variants": (jobs.ingredient_spelling_variants, ingredients_sql.SPELLING_VARIANTS_SQL),
 }
 
 # Estimates are compared within this relative error instead of exactly.
