@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ class LoadedWarehouse:
         return marts.enrich_order_lines(self.warehouse)
 
     def tokens(self) -> DataFrame:
-        order = delivery_order(self.staged.deliveries).select("delivery_id", "effect")
+        order = delivery_order(self.staged.deliveries).select("delivery_id", "seq")
         return ing.split_ingredients(ing.ordered_types(self.warehouse.product_types, order))
 
     def dictionary(self) -> DataFrame:
@@ -59,19 +61,23 @@ _LOADED: dict[tuple[str, str], LoadedWarehouse] = {}
 def load_warehouse(spark: SparkSession, root: str) -> LoadedWarehouse:
     """Apply every staged delivery under ``root`` to an empty warehouse, once per session.
 
-    The load is materialised feed by feed with reliable checkpoints in the
-    shared checkpoint folder: each feed's winners and file statuses are stored
-    before the next feed is planned against them, and every later question in
-    the session reads the stored warehouse instead of re-deriving it, as the
-    marts are served from a loaded warehouse in production. The feed folder is
+    Each feed's file statuses and winners are persisted (memory, then disk) as
+    the load proceeds, so later feeds reuse them; a lost cached block is
+    recomputed from its lineage. The finished winners, flags and statuses are
+    then checkpointed to the shared checkpoint folder, and every later question
+    in the session plans against those stored tables instead of re-deriving the
+    load, as marts are served from a loaded warehouse. The feed folder is
     treated as immutable for the life of the session.
     """
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
     if key not in _LOADED:
-        checkpoint_root(spark)
         staged = read_staged(spark, root)
-        result = ld.apply_deliveries(ld.with_delivery_order(staged), materialize=lambda df: df.checkpoint())
-        result.files = result.files.checkpoint()
+        keep = StorageLevel.MEMORY_AND_DISK
+        checkpoint_root(spark)
+        loading = ld.apply_deliveries(ld.with_delivery_order(staged), materialize=lambda df: df.persist(keep))
+        result = ld.settle(loading, lambda df: df.checkpoint())
+        for frame in loading.winners.values():
+            frame.unpersist()
         _LOADED[key] = LoadedWarehouse(staged, result, marts.Warehouse.from_tables(result.appended))
     return _LOADED[key]
 

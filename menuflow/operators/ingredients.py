@@ -50,13 +50,13 @@ def split_ingredients(types: DataFrame) -> DataFrame:
     ).where(F.col("token") != "")
 
 
-def ordered_types(types: DataFrame, effect: DataFrame) -> DataFrame:
-    """Loaded types with ``order_key``: (delivery effect, row_no), the order tokens are first seen in.
+def ordered_types(types: DataFrame, order: DataFrame) -> DataFrame:
+    """Loaded types with ``order_key``: (delivery sequence, row_no), the order tokens are first seen in.
 
-    ``effect`` is (delivery_id, effect, row_no-less) from the delivery log; types
-    keep the row number of the staged row that loaded them.
+    ``order`` is (delivery_id, seq) from the delivery log; types keep the row
+    number of the staged row that loaded them.
     """
-    return types.join(effect, "delivery_id").withColumn("order_key", F.struct("effect", "row_no"))
+    return types.join(order, "delivery_id").withColumn("order_key", F.struct("seq", "row_no"))
 
 
 def ingredient_dictionary(tokens: DataFrame, existing: DataFrame | None = None) -> DataFrame:

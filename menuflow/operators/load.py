@@ -17,8 +17,10 @@ parents were first loaded; failing looks only at kept rows. None of these is
 recursive, so all deliveries can be applied in one plan instead of a loop:
 every key's *winner* is the kept row of a loaded file with the smallest
 position, found with one ``min(struct(position, values...))`` aggregate per feed.
-Positions are orderable structs ``(effect, feed_rank)``, where ``effect`` comes
-from the delivery log, so no global ranking window is needed.
+A row's position is one number, ``4 x delivery sequence + feed rank``; the
+delivery sequence numbers the delivery log (one row per delivery), and rows
+already in the warehouse sit before everything at -1. Feed rows carry only
+that long through their joins and shuffles.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ from menuflow.schemas import (
     TIME_PATTERN,
     VALUES,
 )
-from menuflow.sources.tables import StagedFeeds, delivery_order, effect_struct
+from menuflow.sources.tables import StagedFeeds, delivery_order
 
 REJECTED = "rejected"
 FAILED = "failed"
@@ -67,14 +69,18 @@ class LoadResult:
     file_flags: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def position(effect: Column, feed: str) -> Column:
-    """Where a row of ``feed`` takes effect: its delivery's effect, then the feed rank."""
-    return F.struct(effect.alias("effect"), F.lit(FEED_RANK[feed]).alias("rank"))
+# Position of rows already in the warehouse: before every delivery of a run.
+PRELOADED = -1
+
+
+def position(seq: Column, feed: str) -> Column:
+    """Where a row of ``feed`` takes effect: its delivery's sequence number, then the feed rank."""
+    return (seq.cast("long") * len(FEED_RANK) + FEED_RANK[feed]).cast("long")
 
 
 def with_delivery_order(staged: StagedFeeds) -> dict[str, DataFrame]:
     """Attach each staged row's delivery position, from the delivery log."""
-    order = delivery_order(staged.deliveries).select("delivery_id", "effect")
+    order = delivery_order(staged.deliveries).select("delivery_id", "seq")
     return {feed: staged.feed(feed).join(order, "delivery_id") for feed in FEEDS}
 
 
@@ -147,11 +153,9 @@ def _keep_filter(rows: DataFrame, feed: str, winners: dict[str, DataFrame]) -> D
 
 def _existing_rows(existing: DataFrame, feed: str, extra: list[str]) -> DataFrame:
     """Rows already in the warehouse, positioned before every delivery of this run."""
-    none = F.lit(None)
-    eff = effect_struct(none.cast("timestamp"), none.cast("long"), none.cast("string"), epoch=0)
     cols = [KEYS[feed], *VALUES[feed], "delivery_id"]
-    carried = [F.col(c) if c in existing.columns else none.cast("int").alias(c) for c in extra]
-    return existing.select(*cols, *carried, position(eff, feed).alias("pos"))
+    carried = [F.col(c) if c in existing.columns else F.lit(None).cast("int").alias(c) for c in extra]
+    return existing.select(*cols, *carried, F.lit(PRELOADED).cast("long").alias("pos"))
 
 
 def apply_deliveries(
@@ -159,7 +163,7 @@ def apply_deliveries(
     existing: dict[str, DataFrame] | None = None,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LoadResult:
-    """Apply staged deliveries (each row carrying its delivery ``effect``) to a warehouse.
+    """Apply staged deliveries (each row carrying its delivery's ``seq``, from 1) to a warehouse.
 
     ``existing`` holds the warehouse tables as they are before the run; omit it
     for a first load. ``materialize`` (for example ``DataFrame.checkpoint``) is
@@ -175,7 +179,7 @@ def apply_deliveries(
     for feed in FEEDS:
         key = KEYS[feed]
         cols = [key, *VALUES[feed]]
-        rows = staged[feed].withColumn("pos", position(F.col("effect"), feed)).drop("effect")
+        rows = staged[feed].withColumn("pos", position(F.col("seq"), feed)).drop("seq")
         positioned[feed] = rows
         flags = _file_flags(rows, feed)
         flags_by_feed[feed] = flags
@@ -201,6 +205,8 @@ def apply_deliveries(
             )
             .select("delivery_id", "rows", "status")
         )
+        if materialize is not None:
+            status = materialize(status)
         loaded_files = status.where(F.col("status") == LOADED).select("delivery_id")
 
         # Menu feeds keep the CSV row number of the row that loaded each key.
@@ -220,9 +226,8 @@ def apply_deliveries(
         won = best.select(key, "w.pos", "w.delivery_id", *[f"w.{c}" for c in carried])
         if materialize is not None:
             won = materialize(won)
-            status = materialize(status)
         winners[feed] = won
-        new_rows = won.where(F.col("pos.effect.epoch") == 1)
+        new_rows = won.where(F.col("pos") >= 0)
         appended[feed] = new_rows.select(*cols, "delivery_id", *extra)
 
         loaded_counts = new_rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("loaded"))
@@ -242,6 +247,21 @@ def apply_deliveries(
     return LoadResult(files=all_files, appended=appended, winners=winners, staged=positioned, file_flags=flags_by_feed)
 
 
+def settle(result: LoadResult, materialize: Callable[[DataFrame], DataFrame]) -> LoadResult:
+    """Materialise a load's winners, file flags and statuses, and derive the appended rows from them.
+
+    Later questions then plan against the stored results instead of the load's lineage.
+    """
+    winners = {feed: materialize(result.winners[feed]) for feed in FEEDS}
+    appended = {}
+    for feed in FEEDS:
+        extra = ["row_no"] if feed in ROW_NO_FEEDS else []
+        cols = [KEYS[feed], *VALUES[feed], "delivery_id", *extra]
+        appended[feed] = winners[feed].where(F.col("pos") >= 0).select(*cols)
+    flags = {feed: materialize(result.file_flags[feed]) for feed in FEEDS}
+    return LoadResult(materialize(result.files), appended, winners, result.staged, flags)
+
+
 def load_staged(staged: StagedFeeds) -> LoadResult:
     """Apply every staged delivery, in arrival order, to an empty warehouse."""
     return apply_deliveries(with_delivery_order(staged))

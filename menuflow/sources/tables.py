@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from menuflow.schemas import ORDER_DETAILS, PRODUCT_TYPES, PRODUCTS, SALES_ORDERS
@@ -44,25 +44,14 @@ def read_staged(spark: SparkSession, root: str) -> StagedFeeds:
     )
 
 
-def effect_struct(at, seq, tag, epoch=1):
-    """The orderable position of a delivery: (epoch, at, seq, tag), compared field by field.
+def number_deliveries(deliveries: DataFrame, order_by: list) -> DataFrame:
+    """Adds ``seq``: 1, 2, ... in the order deliveries take effect.
 
-    Rows already in the warehouse before a run sit at epoch 0; deliveries of the
-    run sit at epoch 1 and are ordered by time, then by a numeric and a text
-    tie-break. Comparing structs avoids a global ranking window over deliveries.
+    The window runs over the delivery log, one row per delivery, never over feed rows.
     """
-    return F.struct(
-        F.lit(epoch).cast("int").alias("epoch"),
-        F.col(at).cast("timestamp").alias("at") if isinstance(at, str) else at.cast("timestamp").alias("at"),
-        (F.col(seq) if isinstance(seq, str) else seq).cast("long").alias("seq"),
-        (F.col(tag) if isinstance(tag, str) else tag).cast("string").alias("tag"),
-    )
+    return deliveries.withColumn("seq", F.row_number().over(Window.orderBy(*order_by)).cast("long"))
 
 
 def delivery_order(deliveries: DataFrame) -> DataFrame:
-    """(delivery_id, received_at, effect): deliveries take effect by received_at, then delivery_id."""
-    return deliveries.select(
-        "delivery_id",
-        "received_at",
-        effect_struct("received_at", "delivery_id", F.lit("")).alias("effect"),
-    )
+    """(delivery_id, received_at, seq): deliveries take effect by received_at, then delivery_id."""
+    return number_deliveries(deliveries.select("delivery_id", "received_at"), ["received_at", "delivery_id"])

@@ -97,7 +97,7 @@ class WarehouseStore:
         return marts.Warehouse.from_tables({feed: self.read(feed) for feed in FEEDS})
 
     def apply(self, staged: dict[str, DataFrame]) -> DataFrame:
-        """Apply staged deliveries (rows carrying ``effect``) and record every file in the load log.
+        """Apply staged deliveries (rows carrying their delivery ``seq``) and record every file in the load log.
 
         Files already in the log are skipped. Returns the new log rows.
         """
@@ -133,8 +133,8 @@ class WarehouseStore:
 
     def _new_tokens(self, new_types: DataFrame, staged_types: DataFrame) -> DataFrame:
         """Tokens of newly appended types, ordered by the delivery and row that loaded them."""
-        effects = staged_types.select("delivery_id", "effect").dropDuplicates(["delivery_id"])
-        return ing.split_ingredients(ing.ordered_types(new_types, effects))
+        order = staged_types.select("delivery_id", "seq").dropDuplicates(["delivery_id"])
+        return ing.split_ingredients(ing.ordered_types(new_types, order))
 
     def bridge(self) -> DataFrame:
         """(product_type_id, ingredient_id, ingredient) from the stored bridge and dictionary."""

@@ -127,7 +127,7 @@ def test_two_delivery_ingredients(spark):
 
     staged = _delivery_rows(spark)
     wh = marts.Warehouse.from_tables(ld.load_staged(staged).appended)
-    order = delivery_order(staged.deliveries).select("delivery_id", "effect")
+    order = delivery_order(staged.deliveries).select("delivery_id", "seq")
     tokens = ing.split_ingredients(ing.ordered_types(wh.product_types, order))
     dictionary = ing.ingredient_dictionary(tokens)
     assert [(r.ingredient_id, r.name) for r in dictionary.orderBy("ingredient_id").collect()] == [
