@@ -404,9 +404,9 @@ def _fitted(lw: LoadedWarehouse, keys=()) -> DataFrame:
 
 def forecast_train(spark: SparkSession, root: str) -> DataFrame:
     """Fit the revenue regressor: every round's losses and whether the stopped model keeps it."""
-    history = fc.loss_history(_fitted(load_warehouse(spark, root))).withColumn("series", F.lit("all"))
-    stop = fc.early_stopping(history, keys=["series"])
-    return history.join(stop, "series").select(
+    history = fc.loss_history(_fitted(load_warehouse(spark, root)))
+    marked = fc.mark_stopping(history)
+    return marked.select(
         "round", "loss", "val_loss", (F.col("round") <= F.col("stop_round")).alias("kept"), "stop_round"
     )
 

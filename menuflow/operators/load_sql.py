@@ -153,3 +153,30 @@ ORDER_ARRIVAL_LAG_SQL = with_warehouse(
     FROM o_win o JOIN dl USING (delivery_id) GROUP BY 1
     """
 )
+
+RESENT_KEY_CONFLICTS_SQL = with_warehouse(
+    """
+    SELECT 'product_types' AS feed, t.product_type_id AS key_value, t.delivery_id, w.delivery_id AS loaded_from
+    FROM t JOIN file_status f ON f.delivery_id = t.delivery_id AND f.feed = 'product_types' AND f.status = 'loaded'
+         JOIN t_win w ON w.product_type_id = t.product_type_id AND w.pos < t.pos
+    WHERE t.name IS DISTINCT FROM w.name OR t.category IS DISTINCT FROM w.category
+       OR t.ingredients IS DISTINCT FROM w.ingredients
+    UNION ALL
+    SELECT 'products', p.product_id, p.delivery_id, w.delivery_id
+    FROM p_kept p JOIN file_status f ON f.delivery_id = p.delivery_id AND f.feed = 'products' AND f.status = 'loaded'
+         JOIN p_win w ON w.product_id = p.product_id AND w.pos < p.pos
+    WHERE p.product_type_id IS DISTINCT FROM w.product_type_id OR p.size IS DISTINCT FROM w.size
+       OR p.price IS DISTINCT FROM w.price
+    UNION ALL
+    SELECT 'sales_orders', CAST(o.order_id AS VARCHAR), o.delivery_id, w.delivery_id
+    FROM o JOIN file_status f ON f.delivery_id = o.delivery_id AND f.feed = 'sales_orders' AND f.status = 'loaded'
+         JOIN o_win w ON w.order_id = o.order_id AND w.pos < o.pos
+    WHERE o.order_date IS DISTINCT FROM w.order_date OR o.order_time IS DISTINCT FROM w.order_time
+    UNION ALL
+    SELECT 'order_details', CAST(d.order_details_id AS VARCHAR), d.delivery_id, w.delivery_id
+    FROM d_kept d JOIN file_status f ON f.delivery_id = d.delivery_id AND f.feed = 'order_details' AND f.status = 'loaded'
+         JOIN d_win w ON w.order_details_id = d.order_details_id AND w.pos < d.pos
+    WHERE d.order_id IS DISTINCT FROM w.order_id OR d.product_id IS DISTINCT FROM w.product_id
+       OR d.quantity IS DISTINCT FROM w.quantity
+    """
+)

@@ -161,3 +161,11 @@ def test_category_forecast_beats_category_means(spark):
         per_category.setdefault(r.category, []).append(r)
     for cat, cat_rows in per_category.items():
         assert sum(r.predicted is None for r in cat_rows) == min(10, len(cat_rows)), cat
+
+
+def test_best_validation_loss_beats_the_train_mean(spark):
+    root = data_dir("sf0.01")
+    history = jobs.loss_history(spark, root).collect()
+    valid = jobs.lookback_windows(spark, root).where(F.col("split") == "valid").collect()
+    baseline = np.mean([r.label**2 for r in valid])
+    assert min(r.val_loss for r in history) < baseline

@@ -25,6 +25,7 @@ PAIRS = {
     "load_order_details": (jobs.load_order_details, load_sql.LOADED_ORDER_DETAILS_SQL),
     "orphan_lines": (jobs.orphan_lines, load_sql.ORPHAN_LINES_SQL),
     "order_arrival_lag": (jobs.order_arrival_lag, load_sql.ORDER_ARRIVAL_LAG_SQL),
+    "resent_key_conflicts": (jobs.resent_key_conflicts, load_sql.RESENT_KEY_CONFLICTS_SQL),
     "check_unique_key": (jobs.check_unique_key, quality_sql.UNIQUE_KEY_VIOLATIONS_SQL),
     "check_not_null": (jobs.check_not_null, quality_sql.NOT_NULL_VIOLATIONS_SQL),
     "check_foreign_key": (jobs.check_foreign_key, quality_sql.FOREIGN_KEY_ORPHANS_SQL),
