@@ -12,7 +12,8 @@ import pytest
 
 from menuflow import jobs
 from menuflow.operators import ingredients_sql, load_sql, quality_sql
-from menuflow.plans import reports_sql
+from menuflow.plans import forecast_sql, reports_sql
+from menuflow.sources import warehouse_sql
 from tests.conftest import data_dir
 
 TABLES = ("deliveries", "product_types", "products", "sales_orders", "order_details", "inbox_files")
@@ -58,6 +59,12 @@ PAIRS = {
     "ingredient_usage_by_day": (jobs.ingredient_usage_by_day, ingredients_sql.INGREDIENT_USAGE_BY_DAY_SQL),
     "top_ingredients": (jobs.top_ingredients, ingredients_sql.TOP_INGREDIENTS_SQL),
     "ingredient_spelling_variants": (jobs.ingredient_spelling_variants, ingredients_sql.SPELLING_VARIANTS_SQL),
+    "warehouse_init": (jobs.warehouse_init, warehouse_sql.WAREHOUSE_TABLE_COUNTS_SQL),
+    "mart_refresh": (jobs.mart_refresh, warehouse_sql.MART_COUNTS_SQL),
+    "scaler_fit": (jobs.scaler_fit, forecast_sql.SCALER_FIT_SQL),
+    "scaler_transform": (jobs.scaler_transform, forecast_sql.SCALER_TRANSFORM_SQL),
+    "scaler_inverse": (jobs.scaler_inverse, forecast_sql.SCALER_INVERSE_SQL),
+    "actual_vs_predicted": (jobs.actual_vs_predicted, forecast_sql.ACTUAL_VS_PREDICTED_SQL),
 }
 
 # Estimates are compared within this relative error instead of exactly.
