@@ -14,7 +14,6 @@ from menuflow import jobs
 from menuflow.operators import ingredients_sql, load_sql, quality_sql
 from menuflow.plans import forecast_sql, reports_sql
 from menuflow.sources import warehouse_sql
-from tests.conftest import data_dir
 
 TABLES = ("deliveries", "product_types", "products", "sales_orders", "order_details", "inbox_files")
 
