@@ -182,6 +182,8 @@ def apply_deliveries(
         rows = staged[feed].withColumn("pos", position(F.col("seq"), feed)).drop("seq")
         positioned[feed] = rows
         flags = _file_flags(rows, feed)
+        if materialize is not None:
+            flags = materialize(flags)
         flags_by_feed[feed] = flags
         accepted_files = flags.where(~F.col("rejected")).select("delivery_id")
 
