@@ -13,6 +13,9 @@ never re-reads its own output.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +66,14 @@ def table_schema(name: str) -> T.StructType:
     raise KeyError(name)
 
 
+@dataclass
+class Applied:
+    """What one application of deliveries did: the load-log rows and the rows appended per feed."""
+
+    files: DataFrame
+    appended: dict[str, DataFrame]
+
+
 class WarehouseStore:
     """Warehouse tables under ``root`` (any path Spark can write, shared by all executors)."""
 
@@ -96,10 +107,10 @@ class WarehouseStore:
     def warehouse(self) -> marts.Warehouse:
         return marts.Warehouse.from_tables({feed: self.read(feed) for feed in FEEDS})
 
-    def apply(self, staged: dict[str, DataFrame]) -> DataFrame:
+    def apply(self, staged: dict[str, DataFrame]) -> Applied:
         """Apply staged deliveries (rows carrying their delivery ``seq``) and record every file in the load log.
 
-        Files already in the log are skipped. Returns the new log rows.
+        Files already in the log are skipped. Returns the new log rows and the appended rows.
         """
         self.init()
         log = self.read(LOAD_LOG).select("delivery_id", "feed")
@@ -129,7 +140,7 @@ class WarehouseStore:
         new_ingredients.select("ingredient_id", "name").write.mode("append").parquet(self.path(INGREDIENTS))
         pairs.write.mode("append").parquet(self.path(PRODUCT_INGREDIENTS))
         files.select(*LOAD_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path(LOAD_LOG))
-        return files.select("delivery_id", "feed", "rows", "loaded", "status")
+        return Applied(files.select("delivery_id", "feed", "rows", "loaded", "status"), appended)
 
     def _new_tokens(self, new_types: DataFrame, staged_types: DataFrame) -> DataFrame:
         """Tokens of newly appended types, ordered by the delivery and row that loaded them."""
@@ -150,6 +161,26 @@ class WarehouseStore:
         usage.write.mode("overwrite").parquet(self.path(INGREDIENT_USAGE))
         return self.mart_counts()
 
+    def extend_marts(self, new_lines: DataFrame) -> DataFrame:
+        """Append the mart rows of newly loaded lines; builds the marts in full when they are absent.
+
+        The warehouse is append-only and the first write of a key wins, so a
+        loaded line's order, product, type and ingredient list never change
+        afterwards: the marts gain exactly the rows of the new lines, and
+        appending them equals a full rebuild at a cost that follows the
+        delivery, not the warehouse. Returns (mart, rows).
+        """
+        try:
+            self.spark.read.parquet(self.path(LINE_SALES)).schema
+            self.spark.read.parquet(self.path(INGREDIENT_USAGE)).schema
+        except AnalysisException:
+            return self.refresh_marts()
+        wh = self.warehouse()
+        fresh = marts.Warehouse(wh.product_types, wh.products, wh.sales_orders, new_lines)
+        marts.line_sales(fresh).write.mode("append").parquet(self.path(LINE_SALES))
+        marts.ingredient_usage(fresh, self.bridge()).write.mode("append").parquet(self.path(INGREDIENT_USAGE))
+        return self.mart_counts()
+
     def mart_counts(self) -> DataFrame:
         sales = self.spark.read.parquet(self.path(LINE_SALES)).agg(F.count(F.lit(1)).alias("rows"))
         usage = self.spark.read.parquet(self.path(INGREDIENT_USAGE)).agg(F.count(F.lit(1)).alias("rows"))
