@@ -21,6 +21,7 @@ from menuflow.functions.calendar import (
     iso_weekday,
     period_start,
     previous_period_start,
+    year_month_label,
 )
 
 DEFAULT_CATEGORY = "Classic"
@@ -32,10 +33,20 @@ def _sales_lines():
 
 
 def filter_date_range(mart: DataFrame, start=None, end=None, date_col: str = "order_date") -> DataFrame:
-    """Limit a mart to the half-open date range [start, end)."""
+    """Limit a mart to the half-open date range [start, end).
+
+    A stored mart is partitioned by ``year_month``; the same range is then also
+    stated on that column so only the months in range are read.
+    """
     if start is None and end is None:
         return mart
-    return mart.where(in_range(date_col, start, end))
+    cond = in_range(date_col, start, end)
+    if "year_month" in mart.columns:
+        if start is not None:
+            cond = cond & (F.col("year_month") >= year_month_label(F.lit(start).cast("date")))
+        if end is not None:
+            cond = cond & (F.col("year_month") <= year_month_label(F.date_sub(F.lit(end).cast("date"), 1)))
+    return mart.where(cond)
 
 
 def filter_category(line_sales: DataFrame, categories: Iterable[str] | str) -> DataFrame:

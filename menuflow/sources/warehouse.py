@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from menuflow.functions.calendar import year_month_label
 from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
 from menuflow.operators import marts
@@ -152,13 +153,24 @@ class WarehouseStore:
         names = self.read(INGREDIENTS).select("ingredient_id", F.col("name").alias("ingredient"))
         return self.read(PRODUCT_INGREDIENTS).join(names, "ingredient_id")
 
+    def _write_mart(self, df: DataFrame, name: str, mode: str) -> None:
+        """Marts are partitioned by order month, so date-range charts read only their months."""
+        (
+            df.withColumn("year_month", year_month_label("order_date"))
+            .write.mode(mode)
+            .partitionBy("year_month")
+            .parquet(self.path(name))
+        )
+
+    def read_mart(self, name: str) -> DataFrame:
+        """A stored mart with its ``year_month`` partition column."""
+        return self.spark.read.parquet(self.path(name))
+
     def refresh_marts(self) -> DataFrame:
         """Overwrite both marts from the current warehouse; returns (mart, rows)."""
         wh = self.warehouse()
-        sales = marts.line_sales(wh)
-        usage = marts.ingredient_usage(wh, self.bridge())
-        sales.write.mode("overwrite").parquet(self.path(LINE_SALES))
-        usage.write.mode("overwrite").parquet(self.path(INGREDIENT_USAGE))
+        self._write_mart(marts.line_sales(wh), LINE_SALES, "overwrite")
+        self._write_mart(marts.ingredient_usage(wh, self.bridge()), INGREDIENT_USAGE, "overwrite")
         return self.mart_counts()
 
     def extend_marts(self, new_lines: DataFrame) -> DataFrame:
@@ -177,8 +189,8 @@ class WarehouseStore:
             return self.refresh_marts()
         wh = self.warehouse()
         fresh = marts.Warehouse(wh.product_types, wh.products, wh.sales_orders, new_lines)
-        marts.line_sales(fresh).write.mode("append").parquet(self.path(LINE_SALES))
-        marts.ingredient_usage(fresh, self.bridge()).write.mode("append").parquet(self.path(INGREDIENT_USAGE))
+        self._write_mart(marts.line_sales(fresh), LINE_SALES, "append")
+        self._write_mart(marts.ingredient_usage(fresh, self.bridge()), INGREDIENT_USAGE, "append")
         return self.mart_counts()
 
     def mart_counts(self) -> DataFrame:

@@ -58,3 +58,19 @@ def test_init_keeps_existing_rows(spark):
     counts = {r.table_name: r.row_count for r in store.init().collect()}
     assert counts == {r.table_name: r.row_count for r in store.init().collect()}
     assert counts["order_details"] > 0 and counts["ingredients"] > 0
+
+
+def test_date_range_prunes_stored_mart_months(spark):
+    from menuflow.plans import reports
+
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-prune-"))
+    store.apply(ld.with_delivery_order(read_staged(spark, data_dir("sf0.001"))))
+    store.refresh_marts()
+    mart = store.read_mart(LINE_SALES)
+    ranged = reports.busy_days(mart, "2015-03-01", "2015-05-01")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan
+    days = [r.order_date for r in ranged.collect()]
+    assert days and min(days).isoformat() >= "2015-03-01" and max(days).isoformat() < "2015-05-01"
+    whole = reports.busy_days(mart.drop("year_month"), "2015-03-01", "2015-05-01")
+    assert _rows(ranged) == _rows(whole)
