@@ -52,6 +52,28 @@ LOAD_LOG_SCHEMA = T.StructType(
 )
 
 
+MART_SCHEMAS = {
+    LINE_SALES: T.StructType(
+        [
+            T.StructField("line_id", T.LongType()),
+            T.StructField("order_date", T.DateType()),
+            T.StructField("order_time", T.StringType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("total_price", T.DecimalType(16, 2)),
+            T.StructField("year_month", T.StringType()),
+        ]
+    ),
+    INGREDIENT_USAGE: T.StructType(
+        [
+            T.StructField("order_date", T.DateType()),
+            T.StructField("ingredient", T.StringType()),
+            T.StructField("year_month", T.StringType()),
+        ]
+    ),
+}
+
+
 def table_schema(name: str) -> T.StructType:
     if name in FEEDS:
         schema = warehouse_schema(name)
@@ -164,7 +186,7 @@ class WarehouseStore:
 
     def read_mart(self, name: str) -> DataFrame:
         """A stored mart with its ``year_month`` partition column."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(MART_SCHEMAS[name]).parquet(self.path(name))
 
     def refresh_marts(self) -> DataFrame:
         """Overwrite both marts from the current warehouse; returns (mart, rows)."""
@@ -183,8 +205,8 @@ class WarehouseStore:
         delivery, not the warehouse. Returns (mart, rows).
         """
         try:
-            self.spark.read.parquet(self.path(LINE_SALES)).schema
-            self.spark.read.parquet(self.path(INGREDIENT_USAGE)).schema
+            self.read_mart(LINE_SALES)
+            self.read_mart(INGREDIENT_USAGE)
         except AnalysisException:
             return self.refresh_marts()
         wh = self.warehouse()
@@ -194,8 +216,8 @@ class WarehouseStore:
         return self.mart_counts()
 
     def mart_counts(self) -> DataFrame:
-        sales = self.spark.read.parquet(self.path(LINE_SALES)).agg(F.count(F.lit(1)).alias("rows"))
-        usage = self.spark.read.parquet(self.path(INGREDIENT_USAGE)).agg(F.count(F.lit(1)).alias("rows"))
+        sales = self.read_mart(LINE_SALES).agg(F.count(F.lit(1)).alias("rows"))
+        usage = self.read_mart(INGREDIENT_USAGE).agg(F.count(F.lit(1)).alias("rows"))
         return sales.select(F.lit(LINE_SALES).alias("mart"), "rows").unionByName(
             usage.select(F.lit(INGREDIENT_USAGE).alias("mart"), "rows")
         )
