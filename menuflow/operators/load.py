@@ -50,6 +50,9 @@ REJECTED = "rejected"
 FAILED = "failed"
 LOADED = "loaded"
 
+# Feeds whose rows need no parent, so every row of an accepted file is kept.
+PARENTLESS = (PRODUCT_TYPES, SALES_ORDERS)
+
 
 @dataclass
 class LoadResult:
@@ -93,9 +96,13 @@ def _file_flags(rows: DataFrame, feed: str) -> DataFrame:
     bad = F.lit(False)
     if feed == SALES_ORDERS:
         bad = F.col("order_time").isNotNull() & ~F.col("order_time").rlike(TIME_PATTERN)
+    any_null = F.lit(False)
+    for c in REQUIRED[feed]:
+        any_null = any_null | F.col(c).isNull()
     per_key = rows.groupBy("delivery_id", key).agg(
         F.count(F.lit(1)).alias("n"),
         F.max(bad.cast("int")).alias("bad"),
+        F.max(any_null.cast("int")).alias("has_null"),
         F.min("pos").alias("pos"),
     )
     return per_key.groupBy("delivery_id").agg(
@@ -104,7 +111,8 @@ def _file_flags(rows: DataFrame, feed: str) -> DataFrame:
         F.max(
             (F.col(key).isNull() | (F.col("n") > 1) | (F.col("bad") > 0)).cast("int")
         ).alias("rejected"),
-    ).withColumn("rejected", F.col("rejected") > 0)
+        F.max("has_null").alias("has_null"),
+    ).withColumn("rejected", F.col("rejected") > 0).withColumn("has_null", F.col("has_null") > 0)
 
 
 def _parent_positions(winners: DataFrame, key: str, alias: str) -> DataFrame:
@@ -187,15 +195,23 @@ def apply_deliveries(
         flags_by_feed[feed] = flags
         accepted_files = flags.where(~F.col("rejected")).select("delivery_id")
 
-        # A file fails when one of its kept rows lacks a required value. Only rows
-        # with a null required value can fail a file, so only those are checked.
-        any_null = None
-        for c in REQUIRED[feed]:
-            any_null = F.col(c).isNull() if any_null is None else (any_null | F.col(c).isNull())
-        suspects = rows.where(any_null).join(accepted_files, "delivery_id", "left_semi")
-        failed_files = (
-            _keep_filter(suspects, feed, winners).select("delivery_id").distinct().withColumn("failed", F.lit(True))
-        )
+        # A file fails when one of its kept rows lacks a required value. Feeds
+        # without parents keep every row, so the flags already tell; otherwise
+        # only rows with a null required value can fail a file, and only those
+        # are checked against their parents.
+        if feed in PARENTLESS:
+            failed_files = flags.where(F.col("has_null")).select("delivery_id", F.lit(True).alias("failed"))
+        else:
+            any_null = None
+            for c in REQUIRED[feed]:
+                any_null = F.col(c).isNull() if any_null is None else (any_null | F.col(c).isNull())
+            suspects = rows.where(any_null).join(accepted_files, "delivery_id", "left_semi")
+            failed_files = (
+                _keep_filter(suspects, feed, winners)
+                .select("delivery_id")
+                .distinct()
+                .withColumn("failed", F.lit(True))
+            )
 
         status = (
             flags.join(failed_files, "delivery_id", "left")
