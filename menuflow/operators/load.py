@@ -166,6 +166,31 @@ def _existing_rows(existing: DataFrame, feed: str, extra: list[str]) -> DataFram
     return existing.select(*cols, *carried, F.lit(PRELOADED).cast("long").alias("pos"))
 
 
+# Columns of other feeds that refer to each feed's key.
+REFERENCES = {
+    PRODUCT_TYPES: ((PRODUCTS, "product_type_id"),),
+    PRODUCTS: ((ORDER_DETAILS, "product_id"),),
+    SALES_ORDERS: ((ORDER_DETAILS, "order_id"),),
+    ORDER_DETAILS: (),
+}
+
+
+def _relevant_existing(existing: dict[str, DataFrame], staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Existing warehouse rows whose key the staged rows mention, as their own key or as a parent.
+
+    Only those rows can decide a first write or a parent check, so a run's
+    shuffles are sized by its deliveries, not by the warehouse.
+    """
+    out = {}
+    for feed, table in existing.items():
+        key = KEYS[feed]
+        wanted = staged[feed].select(key)
+        for child, column in REFERENCES[feed]:
+            wanted = wanted.unionByName(staged[child].select(F.col(column).alias(key)))
+        out[feed] = table.join(wanted.where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+    return out
+
+
 def apply_deliveries(
     staged: dict[str, DataFrame],
     existing: dict[str, DataFrame] | None = None,
@@ -174,11 +199,14 @@ def apply_deliveries(
     """Apply staged deliveries (each row carrying its delivery's ``seq``, from 1) to a warehouse.
 
     ``existing`` holds the warehouse tables as they are before the run; omit it
-    for a first load. ``materialize`` (for example ``DataFrame.checkpoint``) is
+    for a first load. Only the existing rows the staged rows refer to are read
+    into the run's shuffles. ``materialize`` (for example ``DataFrame.checkpoint``) is
     applied to each feed's winners and file statuses; later feeds then plan
     against the stored result instead of repeating the earlier feeds' plans.
     Nothing here collects data to the driver.
     """
+    if existing is not None:
+        existing = _relevant_existing(existing, staged)
     winners: dict[str, DataFrame] = {}
     appended: dict[str, DataFrame] = {}
     positioned: dict[str, DataFrame] = {}
