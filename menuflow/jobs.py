@@ -239,7 +239,7 @@ def category_share_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_orders_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct orders with sold lines per day."""
-    return reports.approx_orders_per_day(load_warehouse(spark, root).enriched())
+    return reports.approx_orders_per_day(marts.dated_lines(load_warehouse(spark, root).warehouse))
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -93,6 +93,16 @@ def line_sales(wh: Warehouse) -> DataFrame:
     )
 
 
+def dated_lines(wh: Warehouse) -> DataFrame:
+    """(order_details_id, order_id, order_date) for every loaded line.
+
+    The load only keeps lines whose product (and so its type) is loaded, so
+    joining the menu tables would drop nothing; only the order date is joined.
+    """
+    lines = wh.order_details.select("order_details_id", "order_id")
+    return lines.join(wh.sales_orders.select("order_id", "order_date"), "order_id")
+
+
 def lines_by_day_and_type(wh: Warehouse) -> DataFrame:
     """(order_date, product_type_id, lines): sold lines per day and product type.
 

@@ -173,11 +173,11 @@ def category_share_by_period(line_sales: DataFrame, grain: str = "month") -> Dat
     return per.select("period_start", "category", "sales", share.alias("share"))
 
 
-def approx_orders_per_day(enriched_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_orders_per_day(dated_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct orders per day with a HyperLogLog++ sketch (1% relative error).
 
     The sketch is merged map-side, so a day's cost does not grow with its orders.
     """
-    return enriched_lines.groupBy("order_date").agg(
+    return dated_lines.groupBy("order_date").agg(
         F.approx_count_distinct("order_id", rsd).cast("long").alias("orders")
     )
