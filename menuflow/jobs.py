@@ -127,7 +127,9 @@ def resent_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def order_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """How many days after their order date loaded orders arrived."""
     lw = load_warehouse(spark, root)
-    received = lw.staged.deliveries.select("delivery_id", F.to_date("received_at").alias("received"))
+    # The UTC calendar day of arrival, whatever the session's time zone.
+    utc_day = F.to_date(F.to_utc_timestamp("received_at", F.current_timezone()))
+    received = lw.staged.deliveries.select("delivery_id", utc_day.alias("received"))
     lag = F.datediff("received", "order_date").cast("int")
     return (
         lw.warehouse.sales_orders.join(received, "delivery_id")
