@@ -20,6 +20,7 @@ from menuflow.operators import marts
 from menuflow.operators import quality
 from menuflow.plans import forecast as fc
 from menuflow.plans import reports
+from menuflow.schemas import ORDER_DETAILS, PRODUCT_TYPES, PRODUCTS, SALES_ORDERS
 from menuflow.session import checkpoint_root, scratch_dir
 from menuflow.sources import csv_inbox, export
 from menuflow.sources.tables import StagedFeeds, delivery_order, read_staged, read_table
@@ -304,9 +305,16 @@ def top_ingredients(spark: SparkSession, root: str, start=None, end=None, k: int
 
 
 def _stored_warehouse(spark: SparkSession, root: str) -> WarehouseStore:
-    """A new warehouse under the shared checkpoint folder, with every staged delivery applied."""
+    """A new warehouse under the shared checkpoint folder holding the session's loaded warehouse."""
+    lw = load_warehouse(spark, root)
     store = WarehouseStore(spark, scratch_dir(spark, "warehouse"))
-    store.apply(ld.with_delivery_order(read_staged(spark, root)))
+    tables = {
+        PRODUCT_TYPES: lw.warehouse.product_types,
+        PRODUCTS: lw.warehouse.products,
+        SALES_ORDERS: lw.warehouse.sales_orders,
+        ORDER_DETAILS: lw.warehouse.order_details,
+    }
+    store.write_loaded(tables, lw.result.files, lw.dictionary(), lw.bridge())
     return store
 
 

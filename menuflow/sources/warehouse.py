@@ -165,6 +165,22 @@ class WarehouseStore:
         files.select(*LOAD_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path(LOAD_LOG))
         return Applied(files.select("delivery_id", "feed", "rows", "loaded", "status"), appended)
 
+    def write_loaded(
+        self, tables: dict[str, DataFrame], files: DataFrame, dictionary: DataFrame, bridge: DataFrame
+    ) -> None:
+        """Store an already computed first load into an empty warehouse folder.
+
+        ``tables`` are the four loaded feed tables, ``files`` the per-file
+        statuses, ``dictionary`` (ingredient_id, name) and ``bridge``
+        (product_type_id, ingredient_id).
+        """
+        self.init()
+        for feed in FEEDS:
+            tables[feed].select(*table_schema(feed).fieldNames()).write.mode("append").parquet(self.path(feed))
+        dictionary.select("ingredient_id", "name").write.mode("append").parquet(self.path(INGREDIENTS))
+        bridge.select("product_type_id", "ingredient_id").write.mode("append").parquet(self.path(PRODUCT_INGREDIENTS))
+        files.select(*LOAD_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path(LOAD_LOG))
+
     def _new_tokens(self, new_types: DataFrame, staged_types: DataFrame) -> DataFrame:
         """Tokens of newly appended types, ordered by the delivery and row that loaded them."""
         order = staged_types.select("delivery_id", "seq").dropDuplicates(["delivery_id"])
