@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +76,7 @@ def load_warehouse(spark: SparkSession, root: str) -> LoadedWarehouse:
         checkpoint_root(spark)
         loading = ld.apply_deliveries(ld.with_delivery_order(staged), materialize=lambda df: df.persist(keep))
         result = ld.settle(loading, lambda df: df.checkpoint())
-        for frame in loading.winners.values():
+        for frame in (*loading.winners.values(), *loading.file_flags.values()):
             frame.unpersist()
         _LOADED[key] = LoadedWarehouse(staged, result, marts.Warehouse.from_tables(result.appended))
     return _LOADED[key]
