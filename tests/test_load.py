@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -147,3 +148,86 @@ def test_two_delivery_ingredients(spark):
     assert totals == {"Tomato": 4, "Ham": 2, "Basil": 2}
     mart = marts.ingredient_usage(wh, bridge)
     assert mart.count() == 8
+
+
+def test_hot_keys_match_sequential(spark):
+    """Made-up skewed feeds: one order holds a third of all lines and one product most of them."""
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.sequential_load import sequential_load
+
+    root = tempfile.mkdtemp(prefix="hot-keys-")
+    t0 = dt.datetime(2015, 1, 1, 8, 0)
+    pq.write_table(
+        pa.table(
+            {
+                "delivery_id": pa.array([1, 2, 3], pa.int64()),
+                "received_at": pa.array([t0, t0 + dt.timedelta(days=30), t0 + dt.timedelta(days=60)], pa.timestamp("us", tz="UTC")),
+                "chunk": ["menu", "2015_01", "2015_02"],
+            }
+        ),
+        f"{root}/deliveries.parquet",
+    )
+    pq.write_table(
+        pa.table(
+            {
+                "product_type_id": ["hot", "cold"],
+                "name": ["Hot", "Cold"],
+                "category": ["Classic", "Veggie"],
+                "ingredients": ["a, b", "c"],
+                "delivery_id": pa.array([1, 1], pa.int64()),
+                "row_no": pa.array([1, 2], pa.int32()),
+            }
+        ),
+        f"{root}/product_types.parquet",
+    )
+    pq.write_table(
+        pa.table(
+            {
+                "product_id": ["hot_s", "cold_s"],
+                "product_type_id": ["hot", "cold"],
+                "size": ["S", "S"],
+                "price": pa.array([Decimal("10.00"), Decimal("5.50")], pa.decimal128(5, 2)),
+                "delivery_id": pa.array([1, 1], pa.int64()),
+                "row_no": pa.array([1, 2], pa.int32()),
+            }
+        ),
+        f"{root}/products.parquet",
+    )
+    orders = list(range(1, 2001))
+    pq.write_table(
+        pa.table(
+            {
+                "order_id": pa.array(orders + [1], pa.int64()),
+                "order_date": [dt.date(2015, 1, 1 + i % 28) for i in orders] + [dt.date(2015, 2, 2)],
+                "order_time": ["12:00:00"] * len(orders) + ["13:00:00"],
+                "delivery_id": pa.array([2] * len(orders) + [3], pa.int64()),
+            }
+        ),
+        f"{root}/sales_orders.parquet",
+    )
+    n = 6000
+    line_ids = list(range(1, n + 1))
+    order_of = [1 if i <= n // 3 else 2 + (i % 1999) for i in line_ids]
+    product_of = ["hot_s" if i % 10 else "cold_s" for i in line_ids]
+    pq.write_table(
+        pa.table(
+            {
+                "order_details_id": pa.array(line_ids + [1, n + 1], pa.int64()),
+                "order_id": pa.array(order_of + [1, 1], pa.int64()),
+                "product_id": product_of + ["hot_s", "hot_s"],
+                "quantity": pa.array([1 + i % 3 for i in line_ids] + [9, 2], pa.int32()),
+                "delivery_id": pa.array([2] * n + [3, 3], pa.int64()),
+            }
+        ),
+        f"{root}/order_details.parquet",
+    )
+    expected, loaded = sequential_load(root)
+    got = {(r.delivery_id, r.feed): (r.rows, r.loaded, r.status) for r in jobs.warehouse_load(spark, root).collect()}
+    assert got == expected
+    sales = {r.line_id: r.total_price for r in jobs.line_sales(spark, root).collect()}
+    assert len(sales) == len(loaded["order_details"]) == n + 1
+    assert sales[1] == Decimal("20.00")
