@@ -71,12 +71,14 @@ def enrich_order_lines(wh: Warehouse) -> DataFrame:
     )
 
 
-def line_sales(wh: Warehouse) -> DataFrame:
-    """The sales mart: one row per loaded line, keyed by ``line_id``.
+def line_sales(wh: Warehouse, *keep: str) -> DataFrame:
+    """The sales mart: one row per loaded line, keyed by ``line_id``, with the columns ``keep`` of the line.
 
     Lines are unique per id once loaded, so this is a projection, not an aggregate.
     """
-    lines = wh.order_details.select(F.col("order_details_id").alias("line_id"), "order_id", "product_id", "quantity")
+    lines = wh.order_details.select(
+        F.col("order_details_id").alias("line_id"), "order_id", "product_id", "quantity", *keep
+    )
     products = _product_dimension(wh).select("product_id", "price", "name", "category")
     orders = wh.sales_orders.select("order_id", "order_date", "order_time")
     return (
@@ -89,6 +91,7 @@ def line_sales(wh: Warehouse) -> DataFrame:
             "name",
             "category",
             (F.col("quantity") * F.col("price")).alias("total_price"),
+            *keep,
         )
     )
 
@@ -120,13 +123,13 @@ def lines_by_day_and_type(wh: Warehouse) -> DataFrame:
     )
 
 
-def ingredient_usage(wh: Warehouse, bridge: DataFrame) -> DataFrame:
+def ingredient_usage(wh: Warehouse, bridge: DataFrame, *keep: str) -> DataFrame:
     """The ingredient mart: one row per sold line and ingredient of its product's type.
 
-    ``bridge`` is (product_type_id, ingredient). Quantity is ignored and rows are
+    ``bridge`` is (product_type_id, ingredient); ``keep`` names columns of the line to keep. Quantity is ignored and rows are
     not aggregated: repeated (order_date, ingredient) rows carry the count.
     """
-    lines = wh.order_details.select("order_id", "product_id")
+    lines = wh.order_details.select("order_id", "product_id", *keep)
     product_ingredients = wh.products.select("product_id", "product_type_id").join(
         bridge.select("product_type_id", "ingredient"), "product_type_id"
     )
@@ -134,5 +137,5 @@ def ingredient_usage(wh: Warehouse, bridge: DataFrame) -> DataFrame:
     return (
         lines.join(orders, "order_id")
         .join(product_ingredients, "product_id")
-        .select("order_date", "ingredient")
+        .select("order_date", "ingredient", *keep)
     )

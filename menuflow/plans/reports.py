@@ -142,7 +142,7 @@ def total_sales(line_sales: DataFrame, grains=("day", "week", "month")) -> DataF
         inside = (F.col("order_date") >= prev) & (F.col("order_date") < cur)
         sums.append(F.struct(F.lit(grain).alias("grain"), F.min(prev).alias("period_start"),
                              F.coalesce(F.sum(F.when(inside, F.col("sales"))),
-                                        F.lit(0).cast("decimal(26,2)")).alias("sales")))
+                                        F.lit(0)).cast("decimal(26,2)").alias("sales")))
     one = daily.agg(F.array(*sums).alias("rows"))
     return one.select(F.explode("rows").alias("r")).select("r.grain", "r.period_start", "r.sales")
 

@@ -28,6 +28,8 @@ from menuflow.session import checkpoint_root
 from menuflow.schemas import (
     FEEDS,
     INGREDIENTS_SCHEMA,
+    KEYS,
+    ORDER_DETAILS,
     PRODUCT_INGREDIENTS_SCHEMA,
     PRODUCT_TYPES,
     ROW_NO_FEEDS,
@@ -62,6 +64,7 @@ MART_SCHEMAS = {
             T.StructField("category", T.StringType()),
             T.StructField("total_price", T.DecimalType(16, 2)),
             T.StructField("year_month", T.StringType()),
+            T.StructField("delivery_id", T.LongType()),
         ]
     ),
     INGREDIENT_USAGE: T.StructType(
@@ -69,6 +72,7 @@ MART_SCHEMAS = {
             T.StructField("order_date", T.DateType()),
             T.StructField("ingredient", T.StringType()),
             T.StructField("year_month", T.StringType()),
+            T.StructField("delivery_id", T.LongType()),
         ]
     ),
 }
@@ -130,10 +134,16 @@ class WarehouseStore:
     def warehouse(self) -> marts.Warehouse:
         return marts.Warehouse.from_tables({feed: self.read(feed) for feed in FEEDS})
 
-    def apply(self, staged: dict[str, DataFrame]) -> Applied:
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.select(*table_schema(name).fieldNames()).write.mode("append").parquet(self.path(name))
+
+    def apply(self, staged: dict[str, DataFrame], with_marts: bool = False) -> Applied:
         """Apply staged deliveries (rows carrying their delivery ``seq``) and record every file in the load log.
 
-        Files already in the log are skipped. Returns the new log rows and the appended rows.
+        Files already in the log are skipped. The log is written last, after the marts if
+        ``with_marts``, so a run that stops early is repeated by the next one: its deliveries are
+        applied as if nothing of them were stored, and only the missing rows are written.
+        Returns the new log rows and all rows that the deliveries load.
         """
         self.init()
         log = self.read(LOAD_LOG).select("delivery_id", "feed")
@@ -141,7 +151,8 @@ class WarehouseStore:
             feed: rows.join(log.where(F.col("feed") == feed).select("delivery_id"), "delivery_id", "left_anti")
             for feed, rows in staged.items()
         }
-        existing = {feed: self.read(feed) for feed in FEEDS}
+        unlogged = {feed: rows.select("delivery_id").distinct() for feed, rows in fresh.items()}
+        existing = {feed: self.read(feed).join(unlogged[feed], "delivery_id", "left_anti") for feed in FEEDS}
         result = ld.apply_deliveries(fresh, existing, materialize=lambda df: df.checkpoint())
 
         # Materialise everything derived from the current tables before appending to them.
@@ -159,10 +170,13 @@ class WarehouseStore:
         )
 
         for feed in FEEDS:
-            appended[feed].select(*table_schema(feed).fieldNames()).write.mode("append").parquet(self.path(feed))
-        new_ingredients.select("ingredient_id", "name").write.mode("append").parquet(self.path(INGREDIENTS))
-        pairs.write.mode("append").parquet(self.path(PRODUCT_INGREDIENTS))
-        files.select(*LOAD_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path(LOAD_LOG))
+            stored = self.read(feed).join(unlogged[feed], "delivery_id", "left_semi").select(KEYS[feed])
+            self.append(feed, appended[feed].join(stored, KEYS[feed], "left_anti"))
+        self.append(INGREDIENTS, new_ingredients)
+        self.append(PRODUCT_INGREDIENTS, pairs)
+        if with_marts:
+            self.extend_marts(appended[ORDER_DETAILS])
+        self.append(LOAD_LOG, files)
         return Applied(files.select("delivery_id", "feed", "rows", "loaded", "status"), appended)
 
     def write_loaded(
@@ -192,11 +206,16 @@ class WarehouseStore:
         return self.read(PRODUCT_INGREDIENTS).join(names, "ingredient_id")
 
     def _write_mart(self, df: DataFrame, name: str, mode: str) -> None:
-        """Marts are partitioned by order month, so date-range charts read only their months."""
+        """Marts are partitioned by order month, so date-range charts read only their months, then by delivery.
+
+        ``mode`` is static to replace the whole mart, or dynamic to replace the given deliveries' rows.
+        """
         (
             df.withColumn("year_month", year_month_label("order_date"))
-            .write.mode(mode)
-            .partitionBy("year_month")
+            .hint("rebalance", "year_month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", mode)
+            .partitionBy("year_month", "delivery_id")
             .parquet(self.path(name))
         )
 
@@ -207,12 +226,15 @@ class WarehouseStore:
     def refresh_marts(self) -> DataFrame:
         """Overwrite both marts from the current warehouse; returns (mart, rows)."""
         wh = self.warehouse()
-        self._write_mart(marts.line_sales(wh), LINE_SALES, "overwrite")
-        self._write_mart(marts.ingredient_usage(wh, self.bridge()), INGREDIENT_USAGE, "overwrite")
+        self._write_mart(marts.line_sales(wh, "delivery_id"), LINE_SALES, "static")
+        self._write_mart(marts.ingredient_usage(wh, self.bridge(), "delivery_id"), INGREDIENT_USAGE, "static")
         return self.mart_counts()
 
     def extend_marts(self, new_lines: DataFrame) -> DataFrame:
-        """Append the mart rows of newly loaded lines; builds the marts in full when they are absent.
+        """Write the mart rows of newly loaded deliveries; builds the marts in full when they are absent.
+
+        ``new_lines`` holds all loaded lines of its deliveries. Their mart rows replace
+        whatever an interrupted run left of them.
 
         The warehouse is append-only and the first write of a key wins, so a
         loaded line's order, product, type and ingredient list never change
@@ -227,8 +249,8 @@ class WarehouseStore:
             return self.refresh_marts()
         wh = self.warehouse()
         fresh = marts.Warehouse(wh.product_types, wh.products, wh.sales_orders, new_lines)
-        self._write_mart(marts.line_sales(fresh), LINE_SALES, "append")
-        self._write_mart(marts.ingredient_usage(fresh, self.bridge()), INGREDIENT_USAGE, "append")
+        self._write_mart(marts.line_sales(fresh, "delivery_id"), LINE_SALES, "dynamic")
+        self._write_mart(marts.ingredient_usage(fresh, self.bridge(), "delivery_id"), INGREDIENT_USAGE, "dynamic")
         return self.mart_counts()
 
     def mart_counts(self) -> DataFrame:

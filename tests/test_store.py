@@ -5,12 +5,13 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from menuflow.operators import load as ld
 from menuflow.schemas import FEEDS, KEYS, ORDER_DETAILS
 from menuflow.sources.tables import read_staged
-from menuflow.sources.warehouse import INGREDIENT_USAGE, INGREDIENTS, LINE_SALES, PRODUCT_INGREDIENTS, WarehouseStore
+from menuflow.sources.warehouse import INGREDIENT_USAGE, INGREDIENTS, LINE_SALES, LOAD_LOG, PRODUCT_INGREDIENTS, WarehouseStore
 from tests.conftest import data_dir
 
 
@@ -74,3 +75,40 @@ def test_date_range_prunes_stored_mart_months(spark):
     assert days and min(days).isoformat() >= "2015-03-01" and max(days).isoformat() < "2015-05-01"
     whole = reports.busy_days(mart.drop("year_month"), "2015-03-01", "2015-05-01")
     assert _rows(ranged) == _rows(whole)
+
+
+class StoppingStore(WarehouseStore):
+    """Stops a run after a number of writes, as a lost driver would."""
+
+    writes_left = 0
+
+    def _count(self):
+        if self.writes_left == 0:
+            raise InterruptedError
+        self.writes_left -= 1
+
+    def append(self, name, rows):
+        self._count()
+        super().append(name, rows)
+
+    def _write_mart(self, df, name, mode):
+        self._count()
+        super()._write_mart(df, name, mode)
+
+
+@pytest.mark.parametrize("writes", [1, 5, 8])
+def test_interrupted_run_is_completed_by_the_next(spark, writes):
+    staged = ld.with_delivery_order(read_staged(spark, data_dir("sf0.001")))
+    whole = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-whole-"))
+    whole.apply(staged, with_marts=True)
+    path = tempfile.mkdtemp(prefix="store-stopped-")
+    stopped = StoppingStore(spark, path)
+    stopped.writes_left = writes
+    with pytest.raises(InterruptedError):
+        stopped.apply(staged, with_marts=True)
+    resumed = WarehouseStore(spark, path)
+    resumed.apply(staged, with_marts=True)
+    for name in (*FEEDS, INGREDIENTS, PRODUCT_INGREDIENTS, LOAD_LOG):
+        assert _rows(resumed.read(name)) == _rows(whole.read(name)), name
+    for mart in (LINE_SALES, INGREDIENT_USAGE):
+        assert _rows(resumed.read_mart(mart)) == _rows(whole.read_mart(mart)), mart
