@@ -91,12 +91,12 @@ def links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
                           i -> half ^ shiftleft(1L, i) ^ shiftleft(1L, i ^ syndrome))"""
     near = rows.select(F.col("fp").alias("b"), "part", F.explode(F.expr(f"concat(array(home, home ^ 1L), {others})")).alias("home"))
     at_home = rows.select(F.col("fp").alias("a"), "part", "home")
-    # The second half only reports pairs that the first one cannot.
+    # The first half reports the pairs that it is sure to find, the second one all others.
     first_half_near = F.bit_count(F.expr("(a ^ b) & 4294967295L")) <= 1
     return (
         at_home.join(near, ["part", "home"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(F.expr("a ^ b")) <= max_distance))
-        .where((F.col("part") == 0) | ~first_half_near)
+        .where((F.col("part") == 0) == first_half_near)
         .select("a", "b")
     )
 
