@@ -30,6 +30,8 @@ UNIT = re.compile(rb"\n| *[^ \n]+| +")
 # Units that a worker remembers, and the longest one worth remembering, in bytes.
 CACHE_ENTRIES = 400_000
 CACHED_BYTES = 64
+# Texts encoded together.
+TEXTS = 500
 
 ENCODED = "ids array<int>, decoded string"
 
@@ -123,8 +125,12 @@ class PieceCodec:
         return found
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
-        """Ids with the end id, and the text decoded from them."""
+        """Ids with the end id, and the text decoded from them, made for some texts at a time to bound memory."""
         self.load()
+        parts = [self._round_trip(texts.slice(start, TEXTS)) for start in range(0, max(len(texts), 1), TEXTS)]
+        return pa.concat_arrays(parts)
+
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
         # The library puts one space before a text that is not empty.
         cut = [UNIT.findall(b" " + text) if text else [] for text in byte_texts(texts)]
         if len(self.units) > CACHE_ENTRIES:
