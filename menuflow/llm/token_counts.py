@@ -8,7 +8,7 @@ come from two tiers, both on the map side, so no pre-token is ever shuffled:
    words that the vocabulary holds whole, the ones its own training found
    frequent; the table is bounded by the vocabulary, whatever the data's size.
 2. a cache in each Python worker for everything else. Pre-tokens met for the
-   first time are encoded by the tokenizer library, together per Arrow batch.
+   first time are encoded by the tokenizer library, together for some hundred texts of an Arrow batch.
 
 Both tiers hold what the library returned, so counts are exact for every text.
 """
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from menuflow.llm.texts import byte_texts
 
 # Pre-tokens that a worker remembers, and the longest one worth remembering, in bytes.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 400_000
 CACHED_BYTES = 64
+# Texts counted together; bounds the words and encodings held at once.
+TEXTS = 500
 
 
 def load_tokenizer(tokenizer_json: str):
@@ -63,6 +65,10 @@ class TokenLengths:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """Tokens of each text; null and empty texts have none."""
+        parts = [self._count(texts.slice(start, TEXTS)) for start in range(0, max(len(texts), 1), TEXTS)]
+        return pa.concat_arrays(parts)
+
+    def _count(self, texts: pa.Array) -> pa.Array:
         frequent, totals, rare = self.frequent, [], []
         for text in byte_texts(texts):
             words = text.split()
