@@ -2,84 +2,89 @@
 
 A job reads the staged feeds, applies every delivery to the warehouse in
 arrival order and answers one question of the warehouse, the marts or the
-forecast. The functions return lazy DataFrames; nothing is collected here.
+forecast. The first question about a state of the feeds loads and stores the warehouse
+with its marts; later ones read what is stored.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuflow.functions.calendar import year_month_label
 from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
 from menuflow.operators import marts
 from menuflow.operators import quality
 from menuflow.plans import forecast as fc
 from menuflow.plans import reports
-from menuflow.schemas import ORDER_DETAILS, PRODUCT_TYPES, PRODUCTS, SALES_ORDERS
+from menuflow.schemas import FEEDS, PRODUCT_TYPES, PRODUCTS
 from menuflow.session import checkpoint_root, scratch_dir
 from menuflow.sources import csv_inbox, export
-from menuflow.sources.tables import StagedFeeds, delivery_order, read_staged, read_table
-from menuflow.sources.warehouse import WarehouseStore
+from menuflow.sources.tables import StagedFeeds, delivery_order, feeds_version, read_staged, read_table
+from menuflow.sources.warehouse import INGREDIENT_USAGE, INGREDIENTS, LINE_SALES, LOAD_LOG, WarehouseStore
 
 
-@dataclass
+@dataclass(frozen=True)
 class LoadedWarehouse:
-    """Staged feeds, the outcome of applying them, and the resulting warehouse."""
+    """The staged feeds and the stored warehouse that holds all their deliveries."""
 
     staged: StagedFeeds
-    result: ld.LoadResult
-    warehouse: marts.Warehouse
+    store: WarehouseStore
+
+    @property
+    def warehouse(self) -> marts.Warehouse:
+        return self.store.warehouse()
+
+    @property
+    def result(self) -> ld.LoadResult:
+        tables = {feed: self.store.read(feed) for feed in FEEDS}
+        return ld.stored_result(self.staged, tables, self.store.read(LOAD_LOG))
 
     def line_sales(self) -> DataFrame:
-        return marts.line_sales(self.warehouse)
+        return self.store.read_mart(LINE_SALES)
+
+    def ingredient_usage(self) -> DataFrame:
+        return self.store.read_mart(INGREDIENT_USAGE)
 
     def enriched(self) -> DataFrame:
         return marts.enrich_order_lines(self.warehouse)
 
-    def tokens(self) -> DataFrame:
-        order = delivery_order(self.staged.deliveries).select("delivery_id", "seq")
-        return ing.split_ingredients(ing.ordered_types(self.warehouse.product_types, order))
 
-    def dictionary(self) -> DataFrame:
-        return ing.ingredient_dictionary(self.tokens())
+def load_warehouse(spark: SparkSession, root: str) -> LoadedWarehouse:
+    """The warehouse of every delivery staged under ``root``, loaded and stored if it is not yet.
 
-    def bridge(self) -> DataFrame:
-        tokens = self.tokens()
-        return ing.ingredient_bridge(tokens, ing.ingredient_dictionary(tokens))
+    Tables and marts lie under the shared checkpoint folder, in a folder per application and
+    state of the feeds. Charts read the stored marts; a new delivery changes the feeds'
+    state, so the next question loads it.
+    """
+    staged = read_staged(spark, root)
+    folder = f"{checkpoint_root(spark)}/warehouse-{spark.sparkContext.applicationId}-{feeds_version(spark, root)}"
+    loaded = LoadedWarehouse(staged, WarehouseStore(spark, folder))
+    if not loaded.store.is_loaded():
+        result = ld.apply_deliveries(ld.with_delivery_order(staged), materialize=lambda df: df.checkpoint())
+        loaded.store.write_first_load(result, _tokens(staged, result.appended[PRODUCT_TYPES]).checkpoint())
+    return loaded
 
-    def usage_by_day(self) -> DataFrame:
-        return ing.usage_by_day(marts.lines_by_day_and_type(self.warehouse), self.bridge())
 
+def _tokens(staged: StagedFeeds, types: DataFrame) -> DataFrame:
+    """Ingredient tokens of loaded product types, with the order in which the types were loaded."""
+    order = delivery_order(staged.deliveries).select("delivery_id", "seq")
+    return ing.split_ingredients(ing.ordered_types(types, order))
 
-_LOADED: dict[tuple[str, str], LoadedWarehouse] = {}
 
+def load_menu(spark: SparkSession, root: str, feeds=(PRODUCT_TYPES,)) -> tuple[StagedFeeds, dict[str, DataFrame]]:
+    """The staged menu feeds and the rows that they load; sales feeds are neither read nor needed."""
+    staged = StagedFeeds(read_table(spark, root, "deliveries"), **{feed: read_table(spark, root, feed) for feed in feeds})
+    return staged, ld.apply_deliveries(ld.with_delivery_order(staged, feeds)).appended
 
-def load_warehouse(spark: SparkSession, root: str) -> LoadedWarehouse:
-    """Apply every staged delivery under ``root`` to an empty warehouse, once per session.
-
-    Each feed's file statuses and winners are persisted (memory, then disk) as
-    the load proceeds, so later feeds reuse them; a lost cached block is
-    recomputed from its lineage. The finished winners, flags and statuses are
-    then checkpointed to the shared checkpoint folder, and every later question
-    in the session plans against those stored tables instead of re-deriving the
-    load, as marts are served from a loaded warehouse. The feed folder is
-    treated as immutable for the life of the session.
-    """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _LOADED:
-        staged = read_staged(spark, root)
-        keep = StorageLevel.MEMORY_AND_DISK
-        checkpoint_root(spark)
-        loading = ld.apply_deliveries(ld.with_delivery_order(staged), materialize=lambda df: df.persist(keep))
-        result = ld.settle(loading, lambda df: df.checkpoint())
-        for frame in (*loading.winners.values(), *loading.file_flags.values()):
-            frame.unpersist()
-        _LOADED[key] = LoadedWarehouse(staged, result, marts.Warehouse.from_tables(result.appended))
-    return _LOADED[key]
+
+def menu_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Ingredient tokens of every loaded product type."""
+    staged, loaded = load_menu(spark, root)
+    return _tokens(staged, loaded[PRODUCT_TYPES])
 
 
 # Warehouse load ------------------------------------------------------------
@@ -116,7 +121,8 @@ def load_order_details(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines dropped by the load because their order or product was missing."""
-    return ld.orphan_lines(load_warehouse(spark, root).result)
+    loaded = load_warehouse(spark, root)
+    return loaded.store.write_report("orphan_lines", ld.orphan_lines(loaded.result))
 
 
 def resent_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +172,7 @@ def enrich_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def line_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sales mart: revenue per loaded order line."""
-    return load_warehouse(spark, root).line_sales()
+    return load_warehouse(spark, root).line_sales().drop("year_month", "delivery_id")
 
 
 def details_for_month(spark: SparkSession, root: str, month: str = "2015_06") -> DataFrame:
@@ -259,72 +265,81 @@ def daily_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_sales_by_product(load_warehouse(spark, root).enriched())
 
 
+def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivery added to each month's revenue, and the month's revenue as it then stood."""
+    loaded = load_warehouse(spark, root)
+    return reports.sales_restatement(loaded.line_sales(), delivery_order(loaded.staged.deliveries))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that orders hold together, and their lift over chance."""
+    return reports.products_bought_together(load_warehouse(spark, root).enriched())
+
+
 # Ingredients ----------------------------------------------------------------------
 
 
 def split_ingredients(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed, non-empty ingredient tokens of each loaded product type, with positions."""
-    return load_warehouse(spark, root).tokens().select("product_type_id", "pos", "token")
+    return menu_tokens(spark, root).select("product_type_id", "pos", "token")
+
+
+def _stored_ingredients(spark: SparkSession, root: str) -> WarehouseStore:
+    """A new warehouse whose dictionary and bridge hold the ingredients of every loaded product type."""
+    store = WarehouseStore(spark, scratch_dir(spark, "menu"))
+    store.init()
+    store.add_ingredients(menu_tokens(spark, root))
+    return store
 
 
 def ingredient_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Case-insensitive ingredient dictionary with surrogate ids, first spelling kept."""
-    return load_warehouse(spark, root).dictionary()
+    return _stored_ingredients(spark, root).read(INGREDIENTS)
 
 
 def ingredient_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (product type, ingredient) pairs."""
-    return load_warehouse(spark, root).bridge().select("product_type_id", "ingredient")
+    return _stored_ingredients(spark, root).bridge().select("product_type_id", "ingredient")
 
 
 def ingredient_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Ingredients written in several spellings, with each spelling's token count."""
-    lw = load_warehouse(spark, root)
-    tokens = lw.tokens()
+    tokens = menu_tokens(spark, root)
     return ing.spelling_variants(tokens, ing.ingredient_dictionary(tokens))
 
 
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every price sent for a product, with the price that the warehouse kept and the row it came from."""
+    staged, loaded = load_menu(spark, root, (PRODUCT_TYPES, PRODUCTS))
+    return reports.price_history(staged.products, loaded[PRODUCTS], staged.deliveries)
+
+
 def ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
     """The ingredient mart: one row per sold line and ingredient, dated by the order."""
-    lw = load_warehouse(spark, root)
-    return marts.ingredient_usage(lw.warehouse, lw.bridge())
+    return load_warehouse(spark, root).ingredient_usage().select("order_date", "ingredient")
 
 
 def ingredient_usage_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Sold lines using each ingredient per day."""
-    return load_warehouse(spark, root).usage_by_day()
+    return ing.usage_by_day(load_warehouse(spark, root).ingredient_usage())
 
 
 def top_ingredients(spark: SparkSession, root: str, start=None, end=None, k: int = 10) -> DataFrame:
-    """The ten most used ingredients with their share of the ten."""
-    return ing.top_ingredients(load_warehouse(spark, root).usage_by_day(), start, end, k)
+    """The ten most used ingredients in [start, end) with their share of the ten."""
+    return ing.top_ingredients(reports.filter_date_range(load_warehouse(spark, root).ingredient_usage(), start, end), k)
 
 
 # Warehouse tables, marts and exports --------------------------------------------
 
 
-def _stored_warehouse(spark: SparkSession, root: str) -> WarehouseStore:
-    """A new warehouse under the shared checkpoint folder holding the session's loaded warehouse."""
-    lw = load_warehouse(spark, root)
-    store = WarehouseStore(spark, scratch_dir(spark, "warehouse"))
-    tables = {
-        PRODUCT_TYPES: lw.warehouse.product_types,
-        PRODUCTS: lw.warehouse.products,
-        SALES_ORDERS: lw.warehouse.sales_orders,
-        ORDER_DETAILS: lw.warehouse.order_details,
-    }
-    store.write_loaded(tables, lw.result.files, lw.dictionary(), lw.bridge())
-    return store
-
-
 def warehouse_init(spark: SparkSession, root: str) -> DataFrame:
     """Create missing warehouse tables on a loaded warehouse; existing rows are kept."""
-    return _stored_warehouse(spark, root).init()
+    return load_warehouse(spark, root).store.init()
 
 
 def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild both marts in full from the loaded warehouse; (mart, rows)."""
-    return _stored_warehouse(spark, root).refresh_marts()
+    return load_warehouse(spark, root).store.refresh_marts()
 
 
 def monthly_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +354,8 @@ def month_replay(spark: SparkSession, root: str, month: str = "2015_06") -> Data
     """Hand one exported month to a new inbox delivery; (feed, rows) per file handed over."""
     wh = load_warehouse(spark, root).warehouse
     out = scratch_dir(spark, "monthly-export")
-    export.export_monthly_csv(wh.sales_orders, wh.order_details, out)
+    orders = wh.sales_orders.where(year_month_label("order_date") == month)
+    export.export_monthly_csv(orders, wh.order_details, out)
     inbox = scratch_dir(spark, "inbox")
     return export.replay_month(spark, out, inbox, month)
 

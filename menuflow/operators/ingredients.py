@@ -7,8 +7,8 @@ lower-case forms are equal, so only case and outer white space fold
 ('Olive' and 'Olives' stay apart). The dictionary keeps the first spelling seen,
 in the order the types were loaded, and gives every ingredient a stable id.
 
-The menu is small and does not grow with sales, so every table here is
-menu-sized; the sales-sized side only meets them after a pre-aggregate.
+The menu is small and does not grow with sales, so the dictionary and the bridge
+are menu-sized; the ingredient mart is reduced map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -110,27 +110,14 @@ def spelling_variants(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def usage_by_day(lines_by_day_and_type: DataFrame, bridge: DataFrame) -> DataFrame:
-    """(order_date, ingredient, uses): sold lines using each ingredient per day.
+def usage_by_day(ingredient_usage: DataFrame) -> DataFrame:
+    """(order_date, ingredient, uses): sold lines using each ingredient per day, from the ingredient mart."""
+    return ingredient_usage.groupBy("order_date", "ingredient").agg(F.count(F.lit(1)).alias("uses"))
 
-    Equals counting ingredient-mart rows, but fans out only the per-day, per-type
-    line counts instead of every line.
-    """
-    return (
-        lines_by_day_and_type.join(bridge.select("product_type_id", "ingredient"), "product_type_id")
-        .groupBy("order_date", "ingredient")
-        .agg(F.sum("lines").cast("long").alias("uses"))
-    )
-
-
-def top_ingredients(usage_per_day: DataFrame, start=None, end=None, k: int = 10) -> DataFrame:
-    """The k most used ingredients in [start, end), with each one's share of the k shown."""
-    from menuflow.functions.calendar import in_range
 
-    rows = usage_per_day
-    if start is not None or end is not None:
-        rows = rows.where(in_range("order_date", start, end))
-    per = rows.groupBy("ingredient").agg(F.sum("uses").cast("long").alias("uses"))
+def top_ingredients(ingredient_usage: DataFrame, k: int = 10) -> DataFrame:
+    """The k most used ingredients of the mart's rows, with each one's share of the k shown."""
+    per = ingredient_usage.groupBy("ingredient").agg(F.count(F.lit(1)).alias("uses"))
     order = [F.col("uses").desc(), F.col("ingredient").asc()]
     top = per.orderBy(*order).limit(k)
     w = Window.orderBy(*order)

@@ -25,7 +25,7 @@ that long through their joins and shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +58,7 @@ PARENTLESS = (PRODUCT_TYPES, SALES_ORDERS)
 class LoadResult:
     """Outcome of applying deliveries.
 
-    ``files``: one row per file (feed, delivery_id, rows, loaded, status).
+    ``files``: one row per file (feed, delivery_id, rows, loaded, status, reason).
     ``appended[feed]``: rows appended by this run (feed columns and delivery_id).
     ``winners[feed]``: every loaded key with the position it was first loaded at,
     rows already in the warehouse included (at epoch 0).
@@ -81,14 +81,14 @@ def position(seq: Column, feed: str) -> Column:
     return (seq.cast("long") * len(FEED_RANK) + FEED_RANK[feed]).cast("long")
 
 
-def with_delivery_order(staged: StagedFeeds) -> dict[str, DataFrame]:
+def with_delivery_order(staged: StagedFeeds, feeds: Iterable[str] = FEEDS) -> dict[str, DataFrame]:
     """Attach each staged row's delivery position, from the delivery log."""
     order = delivery_order(staged.deliveries).select("delivery_id", "seq")
-    return {feed: staged.feed(feed).join(order, "delivery_id") for feed in FEEDS}
+    return {feed: staged.feed(feed).join(order, "delivery_id") for feed in feeds}
 
 
 def _file_flags(rows: DataFrame, feed: str) -> DataFrame:
-    """Per file: row count, position and whether the file is rejected.
+    """Per file: row count, position, why it is rejected (null if it is not) and whether a required value is null.
 
     The key check runs as a two-level aggregate: rows per (file, key), then per file.
     """
@@ -108,11 +108,14 @@ def _file_flags(rows: DataFrame, feed: str) -> DataFrame:
     return per_key.groupBy("delivery_id").agg(
         F.sum("n").alias("rows"),
         F.min("pos").alias("pos"),
-        F.max(
-            (F.col(key).isNull() | (F.col("n") > 1) | (F.col("bad") > 0)).cast("int")
-        ).alias("rejected"),
-        F.max("has_null").alias("has_null"),
-    ).withColumn("rejected", F.col("rejected") > 0).withColumn("has_null", F.col("has_null") > 0)
+        F.concat_ws(
+            ", ",
+            F.max(F.when(F.col(key).isNull(), F.lit("null key"))),
+            F.max(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.lit("repeated key"))),
+            F.max(F.when(F.col("bad") > 0, F.lit("invalid time"))),
+        ).alias("reason"),
+        (F.max("has_null") > 0).alias("has_null"),
+    ).withColumn("rejected", F.col("reason") != "")
 
 
 def _parent_positions(winners: DataFrame, key: str, alias: str) -> DataFrame:
@@ -203,6 +206,7 @@ def apply_deliveries(
     into the run's shuffles. ``materialize`` (for example ``DataFrame.checkpoint``) is
     applied to each feed's winners and file statuses; later feeds then plan
     against the stored result instead of repeating the earlier feeds' plans.
+    Feeds that nothing staged refers to may be left out of ``staged``.
     Nothing here collects data to the driver.
     """
     if existing is not None:
@@ -212,7 +216,7 @@ def apply_deliveries(
     positioned: dict[str, DataFrame] = {}
     flags_by_feed: dict[str, DataFrame] = {}
     files = []
-    for feed in FEEDS:
+    for feed in (f for f in FEEDS if f in staged):
         key = KEYS[feed]
         cols = [key, *VALUES[feed]]
         rows = staged[feed].withColumn("pos", position(F.col("seq"), feed)).drop("seq")
@@ -249,7 +253,11 @@ def apply_deliveries(
                 .when(F.coalesce(F.col("failed"), F.lit(False)), F.lit(FAILED))
                 .otherwise(F.lit(LOADED)),
             )
-            .select("delivery_id", "rows", "status")
+            .withColumn(
+                "reason",
+                F.when(F.col("status") == FAILED, F.lit("missing required value")).when(F.col("rejected"), F.col("reason")),
+            )
+            .select("delivery_id", "rows", "status", "reason")
         )
         if materialize is not None:
             status = materialize(status)
@@ -284,6 +292,7 @@ def apply_deliveries(
                 F.col("rows").cast("long").alias("rows"),
                 F.coalesce(F.col("loaded"), F.lit(0)).cast("long").alias("loaded"),
                 "status",
+                "reason",
             )
         )
 
@@ -293,19 +302,27 @@ def apply_deliveries(
     return LoadResult(files=all_files, appended=appended, winners=winners, staged=positioned, file_flags=flags_by_feed)
 
 
-def settle(result: LoadResult, materialize: Callable[[DataFrame], DataFrame]) -> LoadResult:
-    """Materialise a load's winners, file flags and statuses, and derive the appended rows from them.
+def stored_result(staged: StagedFeeds, tables: dict[str, DataFrame], log: DataFrame) -> LoadResult:
+    """The outcome of a finished load, from the warehouse ``tables`` and the load ``log`` it left.
 
-    Later questions then plan against the stored results instead of the load's lineage.
+    A stored row names the delivery that loaded it, which gives its position back.
     """
-    winners = {feed: materialize(result.winners[feed]) for feed in FEEDS}
-    appended = {}
-    for feed in FEEDS:
-        extra = ["row_no"] if feed in ROW_NO_FEEDS else []
-        cols = [KEYS[feed], *VALUES[feed], "delivery_id", *extra]
-        appended[feed] = winners[feed].where(F.col("pos") >= 0).select(*cols)
-    flags = {feed: materialize(result.file_flags[feed]) for feed in FEEDS}
-    return LoadResult(materialize(result.files), appended, winners, result.staged, flags)
+    order = delivery_order(staged.deliveries).select("delivery_id", "seq")
+
+    def positioned(rows: DataFrame, feed: str) -> DataFrame:
+        return rows.join(order, "delivery_id").withColumn("pos", position(F.col("seq"), feed)).drop("seq")
+
+    flags = {
+        feed: log.where(F.col("feed") == feed).select("delivery_id", (F.col("status") == REJECTED).alias("rejected"))
+        for feed in FEEDS
+    }
+    return LoadResult(
+        files=log,
+        appended=tables,
+        winners={feed: positioned(tables[feed], feed) for feed in FEEDS},
+        staged={feed: positioned(staged.feed(feed), feed) for feed in FEEDS},
+        file_flags=flags,
+    )
 
 
 def load_staged(staged: StagedFeeds) -> LoadResult:

@@ -106,23 +106,6 @@ def dated_lines(wh: Warehouse) -> DataFrame:
     return lines.join(wh.sales_orders.select("order_id", "order_date"), "order_id")
 
 
-def lines_by_day_and_type(wh: Warehouse) -> DataFrame:
-    """(order_date, product_type_id, lines): sold lines per day and product type.
-
-    The ingredient reports start from this pre-aggregate, so the fan-out to
-    ingredients happens after the large tables are reduced to days x types.
-    """
-    lines = wh.order_details.select("order_id", "product_id")
-    products = wh.products.select("product_id", "product_type_id")
-    orders = wh.sales_orders.select("order_id", "order_date")
-    return (
-        lines.join(products, "product_id")
-        .join(orders, "order_id")
-        .groupBy("order_date", "product_type_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-
-
 def ingredient_usage(wh: Warehouse, bridge: DataFrame, *keep: str) -> DataFrame:
     """The ingredient mart: one row per sold line and ingredient of its product's type.
 

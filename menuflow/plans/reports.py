@@ -181,3 +181,69 @@ def approx_orders_per_day(dated_lines: DataFrame, rsd: float = 0.01) -> DataFram
     return dated_lines.groupBy("order_date").agg(
         F.approx_count_distinct("order_id", rsd).cast("long").alias("orders")
     )
+
+
+def sales_restatement(line_sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per month and delivery: the lines and revenue it added, and the month's revenue up to then.
+
+    ``deliveries`` is (delivery_id, received_at, seq). The running sum is over deliveries, not lines.
+    """
+    added = line_sales.groupBy(period_start("order_date", "month").alias("period_start"), "delivery_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_price").alias("added")
+    )
+    so_far = Window.partitionBy("period_start").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.join(deliveries, "delivery_id").select(
+        "period_start",
+        "delivery_id",
+        "received_at",
+        "lines",
+        "added",
+        F.sum("added").over(so_far).cast("decimal(26,2)").alias("sales_to_date"),
+    )
+
+
+def products_bought_together(enriched_lines: DataFrame) -> DataFrame:
+    """Pairs of product names that at least one order holds, with their lift over chance.
+
+    An order counts once per name, so its pairs are bounded by the menu, however many lines it has.
+    """
+    held = enriched_lines.select("order_id", "name").distinct()
+    orders = held.agg(F.count_distinct("order_id")).scalar()
+    per_name = held.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    a, b = (held.select("order_id", F.col("name").alias(side)) for side in ("product_a", "product_b"))
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b")
+    counted = (
+        pairs.agg(F.count(F.lit(1)).alias("orders"))
+        .join(per_name.toDF("product_a", "orders_a"), "product_a")
+        .join(per_name.toDF("product_b", "orders_b"), "product_b")
+    )
+    lift = F.col("orders") * orders.cast("double") / (F.col("orders_a") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def price_history(staged_products: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every price sent for a product next to the one in the warehouse's ``products``.
+
+    ``kept`` marks the row that loaded the product; ``kept_price`` is null for products that never loaded.
+    """
+    kept = products.select(
+        "product_id",
+        F.col("price").alias("kept_price"),
+        F.col("delivery_id").alias("kept_delivery"),
+        F.col("row_no").alias("kept_row"),
+    )
+    is_kept = (F.col("delivery_id") == F.col("kept_delivery")) & (F.col("row_no") == F.col("kept_row"))
+    return (
+        staged_products.where("product_id IS NOT NULL AND price IS NOT NULL")
+        .join(kept, "product_id", "left")
+        .join(deliveries.select("delivery_id", "received_at"), "delivery_id", "left")
+        .select(
+            "product_id",
+            "delivery_id",
+            "row_no",
+            "received_at",
+            "price",
+            "kept_price",
+            F.coalesce(is_kept, F.lit(False)).alias("kept"),
+        )
+    )

@@ -180,3 +180,38 @@ CHRONOLOGICAL_SPLIT_SQL = with_warehouse(
     FROM (SELECT DISTINCT order_date FROM line_sales) WHERE order_date >= DATE '2015-01-01'
     """
 )
+SALES_RESTATEMENT_SQL = with_warehouse(
+    """
+    SELECT period_start, delivery_id, received_at, lines, added,
+           CAST(sum(added) OVER (PARTITION BY period_start ORDER BY seq) AS DECIMAL(26, 2)) AS sales_to_date
+    FROM (
+        SELECT CAST(date_trunc('month', s.order_date) AS DATE) AS period_start, d.delivery_id, count(*) AS lines,
+               CAST(sum(s.total_price) AS DECIMAL(26, 2)) AS added
+        FROM line_sales s JOIN d_win d ON d.order_details_id = s.line_id GROUP BY 1, 2
+    ) JOIN dl USING (delivery_id)
+    """
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_warehouse(
+    """
+    SELECT a.name AS product_a, b.name AS product_b, count(*) AS orders, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+           count(*) * (SELECT count(DISTINCT order_id) FROM held)::DOUBLE / (any_value(x.n) * any_value(y.n)) AS lift
+    FROM held a JOIN held b ON a.order_id = b.order_id AND a.name < b.name
+         JOIN per_name x ON x.name = a.name JOIN per_name y ON y.name = b.name
+    GROUP BY 1, 2
+    """,
+    """
+    held AS (
+        SELECT DISTINCT d.order_id, t.name
+        FROM d_win d JOIN p_win p USING (product_id) JOIN t_win t ON t.product_type_id = p.product_type_id
+    ),
+    per_name AS (SELECT name, count(*) AS n FROM held GROUP BY 1)
+    """,
+)
+PRODUCT_PRICE_HISTORY_SQL = with_warehouse(
+    """
+    SELECT s.product_id, s.delivery_id, s.row_no, dl.received_at, s.price, w.price AS kept_price,
+           coalesce(w.delivery_id = s.delivery_id, false) AS kept
+    FROM products s LEFT JOIN dl USING (delivery_id) LEFT JOIN p_win w ON w.product_id = s.product_id
+    WHERE s.product_id IS NOT NULL AND s.price IS NOT NULL
+    """
+)

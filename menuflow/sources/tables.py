@@ -12,18 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from menuflow.schemas import ORDER_DETAILS, PRODUCT_TYPES, PRODUCTS, SALES_ORDERS
+from menuflow.schemas import FEEDS, ORDER_DETAILS, PRODUCT_TYPES, PRODUCTS, SALES_ORDERS
 
 
 @dataclass(frozen=True)
 class StagedFeeds:
-    """The four staged feeds and the delivery log."""
+    """The staged feeds and the delivery log; jobs on the menu leave out the sales feeds."""
 
     deliveries: DataFrame
     product_types: DataFrame
-    products: DataFrame
-    sales_orders: DataFrame
-    order_details: DataFrame
+    products: DataFrame | None = None
+    sales_orders: DataFrame | None = None
+    order_details: DataFrame | None = None
 
     def feed(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -44,6 +44,14 @@ def read_staged(spark: SparkSession, root: str) -> StagedFeeds:
     )
 
 
+def feeds_version(spark: SparkSession, root: str) -> str:
+    """A digest of the feed files' paths, sizes and times, without reading them; a new delivery changes it."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in ("deliveries", *FEEDS)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.sum(F.xxhash64("path", F.unix_micros("modificationTime"), "length").cast("decimal(38,0)"))
+    return str(files.agg(digest).first()[0]).replace("-", "n")
+
+
 def number_deliveries(deliveries: DataFrame, order_by: list) -> DataFrame:
     """Adds ``seq``: 1, 2, ... in the order deliveries take effect.
 

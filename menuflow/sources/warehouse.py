@@ -50,6 +50,7 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("loaded", T.LongType()),
         T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
@@ -158,42 +159,69 @@ class WarehouseStore:
         # Materialise everything derived from the current tables before appending to them.
         appended = {feed: result.appended[feed].checkpoint() for feed in FEEDS}
         files = result.files.checkpoint()
-        tokens = self._new_tokens(appended[PRODUCT_TYPES], staged[PRODUCT_TYPES])
-        dictionary = ing.ingredient_dictionary(tokens, existing=self.read(INGREDIENTS)).checkpoint()
-        known_ids = self.read(INGREDIENTS).select("ingredient_id")
-        new_ingredients = dictionary.join(known_ids, "ingredient_id", "left_anti")
-        pairs = (
-            ing.ingredient_bridge(tokens, dictionary)
-            .select("product_type_id", "ingredient_id")
-            .join(self.read(PRODUCT_INGREDIENTS), ["product_type_id", "ingredient_id"], "left_anti")
-            .checkpoint()
-        )
 
         for feed in FEEDS:
             stored = self.read(feed).join(unlogged[feed], "delivery_id", "left_semi").select(KEYS[feed])
             self.append(feed, appended[feed].join(stored, KEYS[feed], "left_anti"))
-        self.append(INGREDIENTS, new_ingredients)
-        self.append(PRODUCT_INGREDIENTS, pairs)
+        self.add_ingredients(self._new_tokens(appended[PRODUCT_TYPES], staged[PRODUCT_TYPES]))
         if with_marts:
             self.extend_marts(appended[ORDER_DETAILS])
         self.append(LOAD_LOG, files)
         return Applied(files.select("delivery_id", "feed", "rows", "loaded", "status"), appended)
 
-    def write_loaded(
-        self, tables: dict[str, DataFrame], files: DataFrame, dictionary: DataFrame, bridge: DataFrame
-    ) -> None:
-        """Store an already computed first load into an empty warehouse folder.
+    def write_first_load(self, result: ld.LoadResult, tokens: DataFrame) -> None:
+        """Store the outcome of a first load with its ingredients and marts, the load log last.
 
-        ``tables`` are the four loaded feed tables, ``files`` the per-file
-        statuses, ``dictionary`` (ingredient_id, name) and ``bridge``
-        (product_type_id, ingredient_id).
+        Tables of an attempt that stopped before its log are replaced.
         """
-        self.init()
         for feed in FEEDS:
-            tables[feed].select(*table_schema(feed).fieldNames()).write.mode("append").parquet(self.path(feed))
-        dictionary.select("ingredient_id", "name").write.mode("append").parquet(self.path(INGREDIENTS))
-        bridge.select("product_type_id", "ingredient_id").write.mode("append").parquet(self.path(PRODUCT_INGREDIENTS))
-        files.select(*LOAD_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path(LOAD_LOG))
+            self._replace(feed, result.appended[feed])
+        dictionary = ing.ingredient_dictionary(tokens)
+        self._replace(INGREDIENTS, dictionary)
+        self._replace(PRODUCT_INGREDIENTS, ing.ingredient_bridge(tokens, dictionary))
+        self.refresh_marts()
+        self._replace(LOAD_LOG, result.files)
+
+    def is_loaded(self) -> bool:
+        """Whether a load has finished here."""
+        try:
+            return not self.read(LOAD_LOG).isEmpty()
+        except AnalysisException:
+            return False
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        rows.select(*table_schema(name).fieldNames()).write.mode("overwrite").parquet(self.path(name))
+
+    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a report on the load next to its tables, replacing the last one, and read it back."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def add_ingredients(self, tokens: DataFrame) -> None:
+        """Append the ingredients and pairs that the dictionary and the bridge lack; known ids stay."""
+        tokens = tokens.checkpoint()
+        dictionary = ing.ingredient_dictionary(tokens, existing=self.read(INGREDIENTS)).checkpoint()
+        pairs = (
+            ing.ingredient_bridge(tokens, dictionary)
+            .select("product_type_id", "ingredient_id")
+            .join(self.read(PRODUCT_INGREDIENTS), ["product_type_id", "ingredient_id"], "left_anti")
+            .checkpoint()
+        )
+        known = self.read(INGREDIENTS).select("ingredient_id")
+        self.append(INGREDIENTS, dictionary.join(known, "ingredient_id", "left_anti").checkpoint())
+        self.append(PRODUCT_INGREDIENTS, pairs)
+
+    def repair_ingredients(self, order: DataFrame) -> DataFrame:
+        """Go through every loaded product type again and add what an interrupted run left out.
+
+        ``order`` is (delivery_id, seq). Returns the bridge as (product_type_id, ingredient,
+        ingredient_id, added); a second run adds nothing.
+        """
+        known = self.read(PRODUCT_INGREDIENTS).withColumn("known", F.lit(True)).checkpoint()
+        self.add_ingredients(ing.split_ingredients(ing.ordered_types(self.read(PRODUCT_TYPES), order)))
+        return self.bridge().join(known, ["product_type_id", "ingredient_id"], "left").select(
+            "product_type_id", "ingredient", "ingredient_id", F.col("known").isNull().alias("added")
+        )
 
     def _new_tokens(self, new_types: DataFrame, staged_types: DataFrame) -> DataFrame:
         """Tokens of newly appended types, ordered by the delivery and row that loaded them."""

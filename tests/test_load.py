@@ -143,10 +143,10 @@ def test_two_delivery_ingredients(spark):
         ("t2", "Ham"),
         ("t2", "Tomato"),
     ]
-    uses = ing.usage_by_day(marts.lines_by_day_and_type(wh), bridge)
+    mart = marts.ingredient_usage(wh, bridge)
+    uses = ing.usage_by_day(mart)
     totals = {r.ingredient: r.uses for r in uses.groupBy("ingredient").agg(F.sum("uses").alias("uses")).collect()}
     assert totals == {"Tomato": 4, "Ham": 2, "Basil": 2}
-    mart = marts.ingredient_usage(wh, bridge)
     assert mart.count() == 8
 
 

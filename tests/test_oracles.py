@@ -41,6 +41,9 @@ PAIRS = {
     "cross_filter_top_products": (jobs.cross_filter_top_products, reports_sql.CROSS_FILTER_TOP_PRODUCTS_SQL),
     "sales_period_change": (jobs.sales_period_change, reports_sql.SALES_PERIOD_CHANGE_SQL),
     "category_share_by_period": (jobs.category_share_by_period, reports_sql.CATEGORY_SHARE_BY_PERIOD_SQL),
+    "sales_restatement": (jobs.sales_restatement, reports_sql.SALES_RESTATEMENT_SQL),
+    "products_bought_together": (jobs.products_bought_together, reports_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "product_price_history": (jobs.product_price_history, reports_sql.PRODUCT_PRICE_HISTORY_SQL),
     "total_sales": (jobs.total_sales, reports_sql.TOTAL_SALES_SQL),
     "daily_sales": (jobs.daily_sales, reports_sql.DAILY_SALES_SQL),
     "daily_sales_by_category": (jobs.daily_sales_by_category, reports_sql.DAILY_SALES_BY_CATEGORY_SQL),

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
 from menuflow.schemas import FEEDS, KEYS, ORDER_DETAILS
 from menuflow.sources.tables import read_staged
@@ -112,3 +113,19 @@ def test_interrupted_run_is_completed_by_the_next(spark, writes):
         assert _rows(resumed.read(name)) == _rows(whole.read(name)), name
     for mart in (LINE_SALES, INGREDIENT_USAGE):
         assert _rows(resumed.read_mart(mart)) == _rows(whole.read_mart(mart)), mart
+
+
+def test_repair_adds_only_what_is_missing(spark):
+    """Two product types made up for the test; only the first one's ingredients were stored."""
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-repair-"))
+    store.init()
+    types = spark.createDataFrame(
+        [("a", "A", "Classic", "Basil, Ham", 1, 1), ("b", "B", "Classic", "HAM, Olive", 2, 1)],
+        "product_type_id string, name string, category string, ingredients string, delivery_id long, row_no int",
+    )
+    store.append("product_types", types)
+    order = spark.createDataFrame([(1, 1), (2, 2)], "delivery_id long, seq long")
+    store.add_ingredients(ing.split_ingredients(ing.ordered_types(types.where("delivery_id = 1"), order)))
+    repaired = {tuple(r) for r in store.repair_ingredients(order).collect()}
+    assert repaired == {("a", "Basil", 1, False), ("a", "Ham", 2, False), ("b", "Ham", 2, True), ("b", "Olive", 3, True)}
+    assert not any(r.added for r in store.repair_ingredients(order).collect())
