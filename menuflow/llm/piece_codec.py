@@ -2,10 +2,10 @@
 
 The encoder keeps an agenda of adjacent symbol pairs, ordered by the score of the
 piece they form, then from left to right. It repeatedly merges the best pair and
-offers the two pairs that the merge creates. No piece of the supported
-vocabularies has white space after another character or holds a line break, so
-merges never cross those places: texts are cut there into units, and a worker
-encodes each distinct unit once and remembers it.
+offers the two pairs that the merge creates. The agenda of a short unit is a flat list,
+that of a long one a heap. No piece of the supported vocabularies has white space after
+another character or holds a line break, so merges never cross those places: texts are
+cut there into units, and a worker remembers the units that it met lately.
 
 In every Arrow batch, units met for the first time are encoded by the
 sentencepiece library as well. A difference stops the job, so results are the
@@ -17,6 +17,8 @@ from __future__ import annotations
 import re
 from heapq import heappop, heappush
 from itertools import chain
+from math import inf
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -30,6 +32,8 @@ UNIT = re.compile(rb"\n| *[^ \n]+| +")
 # Units that a worker remembers, and the longest one worth remembering, in bytes.
 CACHE_ENTRIES = 400_000
 CACHED_BYTES = 64
+# Characters up to which searching a flat agenda is faster than keeping a heap.
+FLAT_CHARACTERS = 32
 # Texts encoded together.
 TEXTS = 500
 
@@ -42,10 +46,11 @@ class PieceCodec:
     def __init__(self, model: bytes) -> None:
         self.model = model
         self.library = None
-        self.units: dict[bytes, list[int]] = {}
+        self.units: dict[bytes, tuple[int, ...]] = {}
+        self.older_units: dict[bytes, tuple[int, ...]] = {}
 
     def __getstate__(self) -> dict:
-        return {"model": self.model, "library": None, "units": {}}
+        return {"model": self.model, "library": None, "units": {}, "older_units": {}}
 
     def load(self) -> None:
         """Read the vocabulary; refuses those whose merges could cross the cuts between units."""
@@ -74,6 +79,34 @@ class PieceCodec:
 
     def merge(self, text: str) -> list[int]:
         """The ids of one unit: merge adjacent symbols, best-scored piece first."""
+        merged = self.merge_short(text) if len(text) <= FLAT_CHARACTERS else self.merge_long(text)
+        out: list[int] = []
+        for piece in merged:
+            known = self.ids.get(piece)
+            if known is not None:
+                out.append(known)
+            elif self.byte_ids is None:
+                out.append(self.unknown)
+            else:
+                out += [self.byte_ids[b] for b in piece.encode()]
+        return out
+
+    def merge_short(self, text: str) -> list[str]:
+        """The pieces of a unit; the agenda holds the cost of each symbol's pair with the next."""
+        symbols, cost = list(text), self.costs.get
+        agenda = [cost(pair, inf) for pair in map(add, text, text[1:])]
+        while agenda and (best := min(agenda)) < inf:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = cost(symbols[i] + symbols[i + 1], inf)
+            if i:
+                agenda[i - 1] = cost(symbols[i - 1] + symbols[i], inf)
+        return symbols
+
+    def merge_long(self, text: str) -> list[str]:
+        """The pieces of a unit of any length, with a heap as agenda."""
         symbols: list[str | None] = list(text)
         last = len(symbols) - 1
         left_of = list(range(-1, last))
@@ -100,28 +133,19 @@ class PieceCodec:
                 cost = costs.get(symbols[before] + merged)
                 if cost is not None:
                     heappush(agenda, (cost, before, left, size + len(symbols[before])))
-        out: list[int] = []
-        for piece in symbols:
-            if piece is not None:
-                known = self.ids.get(piece)
-                if known is not None:
-                    out.append(known)
-                elif self.byte_ids is None:
-                    out.append(self.unknown)
-                else:
-                    out += [self.byte_ids[b] for b in piece.encode()]
-        return out
+        return [piece for piece in symbols if piece is not None]
 
-    def encode_units(self, units: list[bytes]) -> dict[bytes, list[int]]:
+    def encode_units(self, units: list[bytes]) -> dict[bytes, tuple[int, ...]]:
         """Encode new units, checking every one against the library."""
         texts = [u.decode("utf-8", "replace") for u in units]
         # A line break before the unit keeps the library from adding its own leading space.
         expected = self.library.encode(["\n" + t for t in texts], num_threads=1)
         skip, found = len(self.line_break), {}
         for unit, text, ids in zip(units, texts, expected):
-            found[unit] = merged = self.merge(text.replace(" ", SPACE))
+            merged = self.merge(text.replace(" ", SPACE))
             if merged != ids[skip:]:
                 raise RuntimeError(f"the merge agenda and the library disagree on {text[:80]!r}")
+            found[unit] = tuple(merged)  # Python's garbage collector passes over tuples of numbers
         return found
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
@@ -133,13 +157,16 @@ class PieceCodec:
     def _round_trip(self, texts: pa.Array) -> pa.Array:
         # The library puts one space before a text that is not empty.
         cut = [UNIT.findall(b" " + text) if text else [] for text in byte_texts(texts)]
-        if len(self.units) > CACHE_ENTRIES:
-            self.units = {}
-        new = self.encode_units([u for u in set().union(*cut) if u not in self.units])
-        long = {u: ids for u, ids in new.items() if len(u) > CACHED_BYTES}
-        self.units.update((u, ids) for u, ids in new.items() if u not in long)
-        units = {**self.units, **long} if long else self.units
-        encoded = [[*chain.from_iterable(map(units.__getitem__, text)), self.end] for text in cut]
+        if len(self.units) > CACHE_ENTRIES // 2:  # units that were not met since the last time are forgotten
+            self.older_units, self.units = self.units, {}
+        missing = set().union(*cut) - self.units.keys()
+        self.units.update((u, self.older_units[u]) for u in missing & self.older_units.keys())
+        new = self.encode_units([u for u in missing if u not in self.units])
+        self.units.update(new)
+        encoded = [[*chain.from_iterable(map(self.units.__getitem__, text)), self.end] for text in cut]
+        for unit in new:
+            if len(unit) > CACHED_BYTES:
+                del self.units[unit]
         decoded = [self.library.decode(ids) for ids in encoded]
         return pa.StructArray.from_arrays(
             [pa.array(encoded, pa.list_(pa.int32())), pa.array(decoded, pa.string())], names=["ids", "decoded"]
