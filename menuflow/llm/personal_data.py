@@ -2,17 +2,18 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. A
 name beside them can identify a person just as well, so the corpus decides which terms
-disclose a protected value: for a capitalised term t near a value e, the pointwise mutual
-information of t and e is compared with the information content of e itself,
+disclose a protected value: for every word t near a value e, in any letter case, the pointwise
+mutual information of t and e is compared with the information content of e itself,
 
     disclosure(t, e) = log(p(t, e) / (p(t) p(e))) / log(1 / p(e)),
 
 which is 1 when t never occurs without e. Terms at or above the threshold for some value
 are generalised wherever they occur, beside that value or not.
 
-Probabilities count different texts over the whole corpus, so copies add nothing, and a
-term must stand near the value in several different surroundings, so near copies do not
-either. Everything is DataFrame operations; texts are never shuffled to gather statistics.
+Probabilities count different texts over the whole corpus, so copies add nothing. The share
+of t's texts that have e nearby is smoothed towards p(e), so a term seen once or twice counts
+for less than one that always stands by its value. Everything is DataFrame operations; texts
+are never shuffled to gather statistics.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ PATTERNS = {
 }
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = "term"
-TERM_PATTERN = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}{2,30}+(?![\p{L}\p{N}])"
+# A term is a whole word with a letter in it: a name in any letter case, or a user name.
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
+TERM_PATTERN = rf"(?<!{WORD_CHARACTER})[\p{{M}}\p{{N}}_]*+\p{{L}}{WORD_CHARACTER}*+"
+# In a piece cut out of a text, words that the cut may have shortened touch its ends.
+INNER_TERM_PATTERN = rf"(?s)(?<=.){TERM_PATTERN}(?=.)"
 
 # Characters on either side of a protected value that count as near it.
 NEARBY = 60
-# Different surroundings in which a term must stand near a value.
-SURROUNDINGS = 5
+# Texts without the value that smoothing adds to those of each term.
+ADDED_TEXTS = 1.0
 # Share of a value's information that a term may disclose.
 DISCLOSURE = 0.8
 
@@ -98,40 +103,44 @@ def with_protected_values(documents: DataFrame) -> DataFrame:
     return found.select(*documents.columns, F.concat(*(F.coalesce(spans, none) for spans in kinds)).alias("protected"))
 
 
-def disclosing_terms(
-    documents: DataFrame, disclosure: float = DISCLOSURE, surroundings: int = SURROUNDINGS, nearby: int = NEARBY
-) -> DataFrame:
+def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, nearby: int = NEARBY) -> DataFrame:
     """(text_hash, terms): for each different text that has some, the terms that disclose a protected value.
 
-    ``documents`` has columns text, text_hash and protected.
+    ``documents`` has columns text, text_hash and protected. Terms are compared without regard
+    to letter case and returned as the text writes them.
     """
     checkpoint_root(documents.sparkSession)
+    term = F.xxhash64(F.lower("word")).alias("term")
     mentions = documents.where(F.size("protected") > 0).select("text_hash", "text", F.explode("protected").alias("p"))
-    before = F.expr(f"substring(concat(' ', text), greatest(p.start + 2 - {nearby}, 1), least({nearby}, p.start + 1))")
-    after = F.expr(f"substring(concat(text, ' '), p.end + 1, {nearby})")
+    # One character more than is near, so that a word beginning right there is seen to be whole.
+    before = F.expr(f"substring(concat(' ', text), greatest(p.start + 1 - {nearby}, 1), least({nearby} + 1, p.start + 1))")
+    after = F.expr(f"substring(concat(text, ' '), p.end + 1, {nearby} + 1)")
     around = mentions.select(
-        "text_hash", F.xxhash64("p.kind", "p.value").alias("value"), F.concat(before, F.lit(" | "), after).alias("around")
-    ).select("text_hash", "value", F.xxhash64("around").alias("place"), F.regexp_extract_all("around", F.lit(TERM_PATTERN), F.lit(0)).alias("terms"))
-    around = around.distinct().checkpoint()
-    values = around.groupBy("value").agg(F.countDistinct("text_hash").alias("value_texts"))
-    pairs = (
-        around.select("value", "text_hash", "place", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("value", "term")
-        .agg(F.countDistinct("text_hash").alias("pair_texts"), F.countDistinct("place").alias("places"))
-        .where(F.col("places") >= surroundings)
-        .join(values, "value")
-        .checkpoint()
+        "text_hash",
+        F.xxhash64("p.kind", "p.value").alias("value"),
+        F.regexp_extract_all(F.concat(before, F.lit(" | "), after), F.lit(INNER_TERM_PATTERN), F.lit(0)).alias("words"),
     )
-    terms = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), F.lit(0))))
-    uses = documents.select("text_hash", terms.alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
-    uses = uses.distinct().checkpoint()
-    texts = documents.select("text_hash").distinct().agg(F.count("*").alias("texts"))
-    frequencies = uses.groupBy("term").agg(F.count("*").alias("term_texts"))
-    information = F.log(F.col("texts") / F.col("value_texts"))
-    shared = F.log(F.col("pair_texts") * F.col("texts") / (F.col("term_texts") * F.col("value_texts")))
-    told = pairs.join(frequencies, "term").join(F.broadcast(texts)).where((information > 0) & (shared >= disclosure * information))
+    around = around.select("text_hash", "value", F.explode_outer(F.array_distinct("words")).alias("word"))
+    around = around.select("text_hash", "value", F.when(F.col("word").isNotNull(), term).alias("term")).distinct().checkpoint()
+    texts = F.broadcast(documents.select("text_hash").distinct().agg(F.count("*").alias("texts")).checkpoint())
+    values = around.groupBy("value").agg(F.countDistinct("text_hash").alias("value_texts"))
+    pairs = around.where("term IS NOT NULL").groupBy("value", "term").agg(F.count("*").alias("pair_texts"))
+
+    def discloses(term_texts: str) -> Column:
+        rarity = F.col("texts") / F.col("value_texts")
+        share = (F.col("pair_texts") + ADDED_TEXTS / rarity) / (F.col(term_texts) + ADDED_TEXTS)
+        return (rarity > 1) & (F.log(share * rarity) >= disclosure * F.log(rarity))
+
+    # A term is in no fewer texts than it is near values in, which rules most words out before all texts are read.
+    near = around.where("term IS NOT NULL").groupBy("term").agg(F.countDistinct("text_hash").alias("near_texts"))
+    pairs = pairs.join(values, "value").join(near, "term").join(texts).where(discloses("near_texts")).checkpoint()
+    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), F.lit(0))))
+    uses = documents.select("text_hash", words.alias("word")).select("text_hash", "word", term)
+    uses = uses.join(pairs.select("term").distinct(), "term", "left_semi").distinct().checkpoint()
+    frequencies = uses.groupBy("term").agg(F.countDistinct("text_hash").alias("term_texts"))
+    told = pairs.join(frequencies, "term").where(discloses("term_texts"))
     return uses.join(told.select("term").distinct(), "term", "left_semi").groupBy("text_hash").agg(
-        F.sort_array(F.collect_set("term")).alias("terms")
+        F.sort_array(F.collect_set("word")).alias("terms")
     )
 
 
@@ -144,8 +153,8 @@ def with_private_spans(documents: DataFrame, disclosure: float = DISCLOSURE) ->
     rows = with_protected_values(documents.withColumn("text_hash", F.xxhash64("text")))
     terms = disclosing_terms(rows.select("text", "text_hash", "protected"), disclosure)
     joined = rows.join(terms, "text_hash", "left")
-    # Terms are letters only, so they can stand in a pattern as they are.
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    # Terms are word characters only, so they can stand in a pattern as they are.
+    pattern = F.concat(F.lit(f"(?<!{WORD_CHARACTER})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{WORD_CHARACTER})"))
     joined = joined.withColumn("_terms", F.when(F.size("terms") > 0, F.regexp_extract_all("text", pattern, F.lit(0))))
     joined = joined.withColumn("_gaps", F.when(F.size("terms") > 0, F.split("text", pattern)))
     spans = F.concat("protected", F.coalesce(_located(TERM, "_terms", "_gaps"), F.array().cast(SPANS)))
