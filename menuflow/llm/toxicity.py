@@ -72,14 +72,7 @@ class ToxicityModel:
 
     def segments(self, words: list[str]) -> list[tuple[int, int, float]]:
         scores = np.fromiter(map(self.weights.get, words, repeat(-TOKEN_COST)), np.float64, len(words))
-        # As in fitting, a token counts at its first place in a text only.
-        first: dict[str, int] = {}
-        for place in np.flatnonzero(scores > 0).tolist():
-            if first.setdefault(words[place], place) != place:
-                scores[place] = -TOKEN_COST
-        if not first:
-            return []
-        places = np.fromiter(first.values(), np.int64, len(first))
+        places = np.flatnonzero(scores > 0)
         before = np.cumsum(scores) - scores
         return maximal_segments(places.tolist(), scores[places].tolist(), before[places].tolist())
 
@@ -158,12 +151,15 @@ def fit(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.select("toxic", "text", (F.pmod(order, F.lit(5)) == 0).alias("calibrates")).checkpoint()
 
-    # A token counts once per different text, so one text full of a rare word teaches little.
+    # Every occurrence counts, as in scoring; a token must be in several different texts, so one text full of a rare word teaches nothing.
     different = texts.where(~F.col("calibrates")).select("toxic", "text").distinct()
-    tokens = different.select("toxic", F.explode(F.array_distinct(_token_column(F.col("text")))).alias("token"))
-    counts = tokens.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("count"))
+    tokens = different.select("toxic", F.xxhash64("text").alias("source"), F.explode(_token_column(F.col("text"))).alias("token"))
+    per_text = tokens.groupBy("token", "source", "toxic").count()
+    counts = per_text.groupBy("token").agg(
+        F.sum(F.col("toxic") * F.col("count")).alias("toxic"), F.sum("count").alias("count"), F.countDistinct("source").alias("texts")
+    )
     totals = counts.agg(F.sum("toxic"), F.sum("count")).first()
-    kept = counts.where(F.col("count") >= LEAST_COUNT).orderBy(F.desc("count"), "token").limit(VOCABULARY).toPandas()
+    kept = counts.where(F.col("texts") >= LEAST_COUNT).orderBy(F.desc("count"), "token").limit(VOCABULARY).toPandas()
     toxic, count = kept["toxic"].to_numpy(float), kept["count"].to_numpy(float)
     share = min(max((totals[0] or 0) / max(totals[1] or 0, 1), 1e-6), 1 - 1e-6)
     odds = np.log((toxic + PRIOR * share) / share) - np.log((count - toxic + PRIOR * (1 - share)) / (1 - share))
