@@ -5,8 +5,8 @@ different documents of one host is boilerplate: it is removed, and a document th
 loses too many of its words this way is rejected. Exact copies count as one document,
 so a copied article does not turn its own lines into boilerplate.
 
-Everything is DataFrame operations. Texts stay where they are; only line hashes with
-their word counts are shuffled, pre-aggregated, by (host, line).
+Everything is DataFrame operations. Boilerplate is found from line hashes alone,
+pre-aggregated by (host, line); each text then loses its own boilerplate lines.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
 
 
+def line_hash(line: Column) -> Column:
+    """The hash of a line without regard to letter case, digits and the width of blanks."""
+    return F.xxhash64(F.lower(F.regexp_replace(F.regexp_replace(F.trim(line), BLANKS, " "), "[0-9]", "0")))
+
+
 def with_text_statistics(documents: DataFrame) -> DataFrame:
     """(row columns but text) plus n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and lines.
 
@@ -55,7 +60,6 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     twins = "transform(filter(ordered, (w, j) -> w.h <=> get(ordered, j - 1).h or w.h <=> get(ordered, j + 1).h), w -> w.i)"
     starts = sorted_windows.withColumn("starts", F.sort_array(F.expr(twins)))
     covered = "aggregate(transform(starts, (s, j) -> least(3, coalesce(get(starts, j + 1) - s, 3))), 0L, (n, x) -> n + x)"
-    normal = F.transform("full_lines", lambda line: F.lower(F.regexp_replace(F.regexp_replace(F.trim(line), BLANKS, " "), "[0-9]", "0")))
     return starts.select(
         *rest,
         "n_words",
@@ -63,7 +67,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
         "n_symbols",
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.expr(covered), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.transform(normal, lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(words_of(line)).alias("words"))).alias("lines"),
+        F.transform("full_lines", lambda line: F.struct(line_hash(line).alias("line"), F.size(words_of(line)).alias("words"))).alias("lines"),
     )
 
 
@@ -80,17 +84,23 @@ def frequent_lines(documents: DataFrame, host: str, limit: int = LINE_DOCUMENTS)
 def line_verdicts(
     documents: DataFrame, host: str = "source", limit: int = LINE_DOCUMENTS, depleted_share: float = DEPLETED_SHARE
 ) -> DataFrame:
-    """(doc_id, the text statistics, removed_words, depleted) for every row of ``documents``.
+    """(doc_id, the text statistics, text, removed_words, depleted) for every row of ``documents``.
+
+    ``text`` is what is left without the boilerplate lines, in the old order; the statistics are
+    those of the whole text.
 
     ``documents`` has doc_id, text and the host column; documents without a host share one.
     Repeated rows are judged one by one.
     """
     checkpoint_root(documents.sparkSession)
-    rows = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), F.xxhash64("text").alias("text_hash"), "text", F.col("text").alias("whole_text"))
     judged = with_text_statistics(rows).checkpoint().withColumn("row", F.monotonically_increasing_id())
     boilerplate = frequent_lines(judged, "host", limit)
-    lines = judged.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
-    removed = lines.join(boilerplate, ["host", "line"], "left_semi").groupBy("row").agg(F.sum("words").alias("removed_words"))
-    whole = judged.drop("lines", "host", "text_hash").join(removed, "row", "left").drop("row")
-    whole = whole.withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
-    return whole.withColumn("depleted", F.col("removed_words") > depleted_share * F.col("n_words"))
+    lines = judged.select("row", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    removed = lines.join(boilerplate, ["host", "line"], "left_semi").groupBy("row").agg(F.collect_set("line").alias("removed"))
+    whole = judged.drop("lines", "host", "text_hash").join(removed, "row", "left")
+    left = F.filter(F.split("whole_text", "\n"), lambda line: ~line.rlike("[^ \\t-\\r]") | ~F.array_contains("removed", line_hash(line)))
+    whole = whole.withColumn("text", F.when(F.col("removed").isNull(), F.col("whole_text")).otherwise(F.array_join(left, "\n")))
+    left_words = F.size(words_of(F.coalesce("text", F.lit(""))))
+    whole = whole.withColumn("removed_words", F.when(F.col("removed").isNull(), 0).otherwise(F.col("n_words") - left_words))
+    return whole.drop("row", "removed", "whole_text").withColumn("depleted", F.col("removed_words") > depleted_share * F.col("n_words"))
