@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder.
 
 Each job takes a SparkSession and the folder that holds ``documents``, ``pages``,
-``benchmark`` and ``labels`` as Parquet tables, and returns a DataFrame with a row per
+``embeddings``, ``benchmark`` and ``labels`` as Parquet tables, and returns a DataFrame with a row per
 document or page unless its text says otherwise. Tokenizer files are read from the
 folder that the environment variable TOKENIZER_DIR names.
 """
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from menuflow.llm import (
     decontamination,
     language_model,
+    lexical_search,
     line_frequency,
     personal_data,
     piece_codec,
     sharding,
     simhash,
+    source_mixing,
     token_counts,
     toxicity,
+    vector_codes,
     warc,
 )
 from menuflow.session import checkpoint_root
@@ -161,3 +164,37 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *(count(kind) for kind in personal_data.PATTERNS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """(vec_id, code, error, label_error, codebooks_sha256): four bytes for each vector, and what they lose.
+
+    ``label_error`` adds up the errors of all vectors with the same label.
+    """
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes.compress(vectors, vector="embedding", order_by="vec_id")
+    digits = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    rows = coded.select("row.vec_id", "row.label", digits.alias("code"), "error").checkpoint()
+    labels = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, size, source_size, target, taken): how many words of each document a weighted mixture takes."""
+    words = F.arrow_udf(source_mixing.word_counts, "long")(F.col("text"))
+    documents = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "source", words.alias("size"))
+    checkpoint_root(spark)
+    mixed = source_mixing.mix(documents.checkpoint())
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["last"] - piece["first"])
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
+
+
+def search_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """(item_id, rank, doc_id, score): the ten documents that match each benchmark item best."""
+    folder = lexical_search.new_index_folder(spark)
+    lexical_search.write_index(read_table(spark, root, "documents").select("doc_id", "text"), folder)
+    items = read_table(spark, root, "benchmark").select("item_id", "text").withColumn("query", F.monotonically_increasing_id()).checkpoint()
+    found = lexical_search.search(spark, folder, items.select("query", "text"))
+    return found.join(items, "query").select("item_id", "rank", F.col("id").alias("doc_id"), "score")
