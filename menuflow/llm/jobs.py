@@ -152,7 +152,7 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the personal data in each text: protected values, then disclosing terms."""
-    found = personal_data.with_private_spans(read_table(spark, root, "documents").select("doc_id", "text"))
+    found = personal_data.private_spans(read_table(spark, root, "documents").select("doc_id", "text"))
 
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -162,7 +162,7 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"] != personal_data.TERM)
     return found.select(
-        "doc_id", *(count(kind) for kind in personal_data.PATTERNS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+        "row.doc_id", *(count(kind) for kind in personal_data.PATTERNS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )
 
 

@@ -5,8 +5,8 @@ different documents of one host is boilerplate: it is removed, and a document th
 loses too many of its words this way is rejected. Exact copies count as one document,
 so a copied article does not turn its own lines into boilerplate.
 
-Everything is DataFrame operations. Boilerplate is found from line hashes alone,
-pre-aggregated by (host, line); each text then loses its own boilerplate lines.
+Everything is DataFrame operations. Verdicts need the hashes and word counts of lines only, so
+no text is stored or shuffled for them; ``without_boilerplate`` builds the cleaned texts.
 """
 
 from __future__ import annotations
@@ -31,14 +31,13 @@ def words_of(text: Column) -> Column:
 
 def line_hash(line: Column) -> Column:
     """The hash of a line without regard to letter case, digits and the width of blanks."""
-    return F.xxhash64(F.lower(F.regexp_replace(F.regexp_replace(F.trim(line), BLANKS, " "), "[0-9]", "0")))
+    return F.xxhash64(F.lower(F.regexp_replace(F.trim(F.regexp_replace(line, BLANKS, " ")), "[0-9]", "0")))
 
 
 def with_text_statistics(documents: DataFrame) -> DataFrame:
     """(row columns but text) plus n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and lines.
 
-    ``lines`` holds each different normalised line with its hash and the words that all its
-    occurrences have. n_repeat_words counts the words inside three-word windows that
+    ``lines`` holds the hash and the number of words of every line that has a word. n_repeat_words counts the words inside three-word windows that
     occur at least twice in the text. Null and empty texts have zero everywhere.
     """
     rest = [c for c in documents.columns if c != "text"]
@@ -81,26 +80,44 @@ def frequent_lines(documents: DataFrame, host: str, limit: int = LINE_DOCUMENTS)
     return per_line.where(F.col("count") > limit).select(host, "line")
 
 
+def _keyed(documents: DataFrame, host: str) -> DataFrame:
+    """(row, host, text, text_hash): all columns as a struct, so their names are free; a null host is one host."""
+    return documents.select(F.struct("*").alias("row"), F.coalesce(host, F.lit("")).alias("host"), "text", F.xxhash64("text").alias("text_hash"))
+
+
 def line_verdicts(
     documents: DataFrame, host: str = "source", limit: int = LINE_DOCUMENTS, depleted_share: float = DEPLETED_SHARE
 ) -> DataFrame:
-    """(doc_id, the text statistics, text, removed_words, depleted) for every row of ``documents``.
+    """(doc_id, the text statistics, removed_words, depleted) for every row of ``documents``.
 
-    ``text`` is what is left without the boilerplate lines, in the old order; the statistics are
-    those of the whole text.
-
-    ``documents`` has doc_id, text and the host column; documents without a host share one.
-    Repeated rows are judged one by one.
+    ``removed_words`` counts the words in boilerplate lines; ``depleted`` tells whether they are
+    more than ``depleted_share`` of all words. ``documents`` has doc_id, text and the host
+    column, other columns do not matter. Documents without a host share one. Repeated rows are
+    judged one by one; null and empty texts are never depleted.
     """
     checkpoint_root(documents.sparkSession)
-    rows = documents.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), F.xxhash64("text").alias("text_hash"), "text", F.col("text").alias("whole_text"))
-    judged = with_text_statistics(rows).checkpoint().withColumn("row", F.monotonically_increasing_id())
-    boilerplate = frequent_lines(judged, "host", limit)
-    lines = judged.select("row", "host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    removed = lines.join(boilerplate, ["host", "line"], "left_semi").groupBy("row").agg(F.collect_set("line").alias("removed"))
-    whole = judged.drop("lines", "host", "text_hash").join(removed, "row", "left")
-    left = F.filter(F.split("whole_text", "\n"), lambda line: ~line.rlike("[^ \\t-\\r]") | ~F.array_contains("removed", line_hash(line)))
-    whole = whole.withColumn("text", F.when(F.col("removed").isNull(), F.col("whole_text")).otherwise(F.array_join(left, "\n")))
-    left_words = F.size(words_of(F.coalesce("text", F.lit(""))))
-    whole = whole.withColumn("removed_words", F.when(F.col("removed").isNull(), 0).otherwise(F.col("n_words") - left_words))
-    return whole.drop("row", "removed", "whole_text").withColumn("depleted", F.col("removed_words") > depleted_share * F.col("n_words"))
+    rows = _keyed(documents.select("doc_id", "text", host), host).select("row.doc_id", "host", "text", "text_hash")
+    judged = with_text_statistics(rows).checkpoint().withColumn("number", F.monotonically_increasing_id())
+    lines = judged.select("number", "host", F.explode("lines").alias("l")).select("number", "host", "l.line", "l.words")
+    removed = lines.join(frequent_lines(judged, "host", limit), ["host", "line"], "left_semi")
+    removed = removed.groupBy("number").agg(F.sum("words").cast("long").alias("removed"))
+    joined = judged.drop("lines", "host", "text_hash").join(removed, "number", "left")
+    joined = joined.withColumn("removed_words", F.coalesce("removed", F.lit(0))).drop("number", "removed")
+    return joined.withColumn("depleted", F.col("removed_words") > depleted_share * F.col("n_words"))
+
+
+def without_boilerplate(documents: DataFrame, host: str = "source", limit: int = LINE_DOCUMENTS) -> DataFrame:
+    """The rows of ``documents``, their texts without the boilerplate lines and otherwise in the old order.
+
+    All columns stay; nulls and blank lines stay as they are.
+    """
+    rows = _keyed(documents, host)
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
+    hashed = rows.select("host", "text_hash", F.transform(lines, lambda line: F.struct(line_hash(line).alias("line"))).alias("lines"))
+    boilerplate = frequent_lines(hashed, "host", limit)
+    uses = hashed.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
+    removed = uses.join(boilerplate, ["host", "line"], "left_semi").groupBy("host", "text_hash").agg(F.collect_set("line").alias("removed"))
+    joined = rows.join(removed, ["host", "text_hash"], "left")
+    left = F.filter(F.split("text", "\n"), lambda line: ~line.rlike("[^ \\t-\\r]") | ~F.array_contains("removed", line_hash(line)))
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")

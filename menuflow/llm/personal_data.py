@@ -12,8 +12,12 @@ are generalised wherever they occur, beside that value or not.
 
 Probabilities count different texts over the whole corpus, so copies add nothing. The share
 of t's texts that have e nearby is smoothed towards p(e), so a term seen once or twice counts
-for less than one that always stands by its value. Everything is DataFrame operations; texts
-are never shuffled to gather statistics.
+for less than one that always stands by its value. That share also has a fixed minimum: in a large
+corpus, a word that stood by a value once would otherwise count as telling although it is
+used elsewhere as well.
+
+Everything is DataFrame operations. Only words that may disclose something are followed
+through the corpus, as hashes; texts are never shuffled to gather statistics.
 """
 
 from __future__ import annotations
@@ -44,6 +48,10 @@ NEARBY = 60
 ADDED_TEXTS = 1.0
 # Share of a value's information that a term may disclose.
 DISCLOSURE = 0.8
+# Smoothed share of a term's texts that must have the value nearby.
+LEAST_SHARE = 0.3
+# Rows of hashes, or of texts' few terms, that are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
@@ -103,6 +111,11 @@ def with_protected_values(documents: DataFrame) -> DataFrame:
     return found.select(*documents.columns, F.concat(*(F.coalesce(spans, none) for spans in kinds)).alias("protected"))
 
 
+def _if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked to be broadcast if they are few. They should be stored, since they are counted."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, nearby: int = NEARBY) -> DataFrame:
     """(text_hash, terms): for each different text that has some, the terms that disclose a protected value.
 
@@ -122,21 +135,22 @@ def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, nearb
     )
     around = around.select("text_hash", "value", F.explode_outer(F.array_distinct("words")).alias("word"))
     around = around.select("text_hash", "value", F.when(F.col("word").isNotNull(), term).alias("term")).distinct().checkpoint()
-    texts = F.broadcast(documents.select("text_hash").distinct().agg(F.count("*").alias("texts")).checkpoint())
+    texts = documents.select("text_hash").distinct().count()
     values = around.groupBy("value").agg(F.countDistinct("text_hash").alias("value_texts"))
     pairs = around.where("term IS NOT NULL").groupBy("value", "term").agg(F.count("*").alias("pair_texts"))
 
     def discloses(term_texts: str) -> Column:
-        rarity = F.col("texts") / F.col("value_texts")
+        rarity = texts / F.col("value_texts")
         share = (F.col("pair_texts") + ADDED_TEXTS / rarity) / (F.col(term_texts) + ADDED_TEXTS)
-        return (rarity > 1) & (F.log(share * rarity) >= disclosure * F.log(rarity))
+        return (rarity > 1) & (share >= LEAST_SHARE) & (F.log(share * rarity) >= disclosure * F.log(rarity))
 
     # A term is in no fewer texts than it is near values in, which rules most words out before all texts are read.
     near = around.where("term IS NOT NULL").groupBy("term").agg(F.countDistinct("text_hash").alias("near_texts"))
-    pairs = pairs.join(values, "value").join(near, "term").join(texts).where(discloses("near_texts")).checkpoint()
+    pairs = pairs.join(values, "value").join(near, "term").where(discloses("near_texts")).checkpoint()
     words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), F.lit(0))))
     uses = documents.select("text_hash", words.alias("word")).select("text_hash", "word", term)
-    uses = uses.join(pairs.select("term").distinct(), "term", "left_semi").distinct().checkpoint()
+    candidates = _if_small(pairs.select("term").distinct().checkpoint())
+    uses = uses.join(candidates, "term", "left_semi").distinct().checkpoint()
     frequencies = uses.groupBy("term").agg(F.countDistinct("text_hash").alias("term_texts"))
     told = pairs.join(frequencies, "term").where(discloses("term_texts"))
     return uses.join(told.select("term").distinct(), "term", "left_semi").groupBy("text_hash").agg(
@@ -144,24 +158,25 @@ def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, nearb
     )
 
 
-def with_private_spans(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Adds ``spans``: the protected values, then the terms that disclose such values.
+def private_spans(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """(row, spans) for every row of ``documents``: the protected values, then the terms that disclose such values.
 
-    All columns and rows stay; ``documents`` needs a column ``text`` only. Statistics are
-    joined by the text's hash, so null or repeated ids do not matter.
+    ``row`` holds all columns as a struct, so only ``text`` has a meaning and other names are free.
+    Null and empty texts have no spans; repeated rows are kept. Statistics are joined by the
+    text's hash, so ids do not matter.
     """
-    rows = with_protected_values(documents.withColumn("text_hash", F.xxhash64("text")))
-    terms = disclosing_terms(rows.select("text", "text_hash", "protected"), disclosure)
-    joined = rows.join(terms, "text_hash", "left")
+    rows = documents.select(F.struct("*").alias("row"), F.col("text"), F.xxhash64("text").alias("text_hash"))
+    rows = with_protected_values(rows)
+    terms = _if_small(disclosing_terms(rows.select("text", "text_hash", "protected"), disclosure).checkpoint())
+    joined = rows.drop("text").join(terms, "text_hash", "left")
     # Terms are word characters only, so they can stand in a pattern as they are.
     pattern = F.concat(F.lit(f"(?<!{WORD_CHARACTER})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{WORD_CHARACTER})"))
-    joined = joined.withColumn("_terms", F.when(F.size("terms") > 0, F.regexp_extract_all("text", pattern, F.lit(0))))
-    joined = joined.withColumn("_gaps", F.when(F.size("terms") > 0, F.split("text", pattern)))
-    spans = F.concat("protected", F.coalesce(_located(TERM, "_terms", "_gaps"), F.array().cast(SPANS)))
-    return joined.select(*documents.columns, spans.alias("spans"))
+    joined = joined.withColumn("found", F.when(F.size("terms") > 0, F.regexp_extract_all("row.text", pattern, F.lit(0))))
+    joined = joined.withColumn("gaps", F.when(F.size("terms") > 0, F.split("row.text", pattern)))
+    return joined.select("row", F.concat("protected", F.coalesce(_located(TERM, "found", "gaps"), F.array().cast(SPANS))).alias("spans"))
 
 
-def sanitised(text: str = "text", spans: str = "spans") -> Column:
+def sanitised(text: str = "row.text", spans: str = "spans") -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
     return F.expr(f"""
         aggregate(

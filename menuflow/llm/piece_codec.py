@@ -155,8 +155,8 @@ class PieceCodec:
         return pa.concat_arrays(parts)
 
     def _round_trip(self, texts: pa.Array) -> pa.Array:
-        # The library puts one space before a text that is not empty.
-        cut = [UNIT.findall(b" " + text) if text else [] for text in byte_texts(texts)]
+        # The library puts one space before a text that is not empty, and cannot tell a written SPACE from a space.
+        cut = [UNIT.findall(b" " + text.replace(SPACE.encode(), b" ")) if text else [] for text in byte_texts(texts)]
         if len(self.units) > CACHE_ENTRIES // 2:  # units that were not met since the last time are forgotten
             self.older_units, self.units = self.units, {}
         missing = set().union(*cut) - self.units.keys()
