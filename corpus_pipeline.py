@@ -35,8 +35,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text."""
-    masked = personal_data.with_private_spans(docs.withColumnRenamed("spans", "_spans") if "spans" in docs.columns else docs)
-    return masked.withColumn("text", personal_data.sanitised()).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    masked = personal_data.private_spans(docs).withColumn("row", F.col("row").withField("text", personal_data.sanitised()))
+    length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
+    return masked.select(F.col("row").withField("n_chars", length).alias("row")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
