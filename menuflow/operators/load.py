@@ -178,20 +178,22 @@ REFERENCES = {
 }
 
 
+def mentioned_keys(staged: dict[str, DataFrame], feed: str) -> DataFrame:
+    """The different keys of ``feed`` that staged rows mention, as their own key or as a parent."""
+    key = KEYS[feed]
+    wanted = staged[feed].select(key)
+    for child, column in REFERENCES[feed]:
+        wanted = wanted.unionByName(staged[child].select(F.col(column).alias(key)))
+    return wanted.where(F.col(key).isNotNull()).distinct()
+
+
 def _relevant_existing(existing: dict[str, DataFrame], staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Existing warehouse rows whose key the staged rows mention, as their own key or as a parent.
 
     Only those rows can decide a first write or a parent check, so a run's
     shuffles are sized by its deliveries, not by the warehouse.
     """
-    out = {}
-    for feed, table in existing.items():
-        key = KEYS[feed]
-        wanted = staged[feed].select(key)
-        for child, column in REFERENCES[feed]:
-            wanted = wanted.unionByName(staged[child].select(F.col(column).alias(key)))
-        out[feed] = table.join(wanted.where(F.col(key).isNotNull()).distinct(), key, "left_semi")
-    return out
+    return {feed: table.join(mentioned_keys(staged, feed), KEYS[feed], "left_semi") for feed, table in existing.items()}
 
 
 def apply_deliveries(

@@ -7,12 +7,13 @@ Only when that is unset, as in a local test run, is a private folder created.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from menuflow.sources.shared_files import make_folder
+
 # Settings the jobs are written for: adaptive execution to size shuffles, split
 # skewed join partitions and pick broadcast joins from measured sizes.
 RECOMMENDED_CONF = {
@@ -39,21 +40,16 @@ def build_session(
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; sets a private one only when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="menuflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        root = root or tempfile.mkdtemp(prefix="menuflow-checkpoints-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    make_folder(spark, path)
     return path

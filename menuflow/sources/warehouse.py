@@ -9,10 +9,16 @@ Applying deliveries is idempotent: files already in the load log are skipped,
 so re-running the same deliveries adds nothing. New rows are checkpointed
 before they are appended to the tables they were compared with, so the append
 never re-reads its own output.
+
+Order headers and lines grow without end, so each has a **key index**: which files hold keys
+of which block of numbers. Their rows are written sorted by key, so a block lies in few
+files. A new delivery looks up the keys that it mentions and reads only the files that may
+hold them, whatever the size of the warehouse.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,6 +31,7 @@ from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
 from menuflow.operators import marts
 from menuflow.session import checkpoint_root
+from menuflow.sources.shared_files import exists, listing, move
 from menuflow.schemas import (
     FEEDS,
     INGREDIENTS_SCHEMA,
@@ -32,7 +39,9 @@ from menuflow.schemas import (
     ORDER_DETAILS,
     PRODUCT_INGREDIENTS_SCHEMA,
     PRODUCT_TYPES,
+    PRODUCTS,
     ROW_NO_FEEDS,
+    SALES_ORDERS,
     warehouse_schema,
 )
 
@@ -43,6 +52,11 @@ LINE_SALES = "line_sales"
 INGREDIENT_USAGE = "ingredient_usage"
 WAREHOUSE_TABLES = (*FEEDS, INGREDIENTS, PRODUCT_INGREDIENTS)
 
+# Feeds with a key index; consecutive keys that share an index entry, as a power of two.
+INDEXED = (SALES_ORDERS, ORDER_DETAILS)
+BLOCK_BITS = 12
+INDEX_SCHEMA = T.StructType([T.StructField("block", T.LongType()), T.StructField("file", T.StringType())])
+
 LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("delivery_id", T.LongType()),
@@ -124,6 +138,8 @@ class WarehouseStore:
         for name in (*WAREHOUSE_TABLES, LOAD_LOG):
             empty = self.spark.createDataFrame([], table_schema(name))
             empty.write.mode("ignore").parquet(self.path(name))
+        for name in INDEXED:
+            self.spark.createDataFrame([], INDEX_SCHEMA).write.mode("ignore").parquet(self.index_path(name))
         counts = None
         for name in WAREHOUSE_TABLES:
             one = self.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -136,7 +152,45 @@ class WarehouseStore:
         return marts.Warehouse.from_tables({feed: self.read(feed) for feed in FEEDS})
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.select(*table_schema(name).fieldNames()).write.mode("append").parquet(self.path(name))
+        rows = rows.select(*table_schema(name).fieldNames())
+        if name not in INDEXED:
+            rows.write.mode("append").parquet(self.path(name))
+            return
+        # Files are indexed before they join the table, so the table never holds a file that the index lacks.
+        folder = f"{self.root}/_new/{name}-{uuid.uuid4().hex[:12]}"
+        self._by_key(name, rows).write.parquet(folder)
+        self._write_index(name, folder, "append")
+        for file in listing(self.spark, folder):
+            move(self.spark, file.path, f"{self.path(name)}/{file.name}")
+
+    def index_path(self, name: str) -> str:
+        return self.path(f"{name}_keys")
+
+    def _by_key(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(KEYS[name]).sortWithinPartitions(KEYS[name])
+
+    def _write_index(self, name: str, folder: str, mode: str) -> None:
+        """Index the files of ``folder`` by the blocks of their keys."""
+        rows = self.spark.read.schema(table_schema(name)).parquet(folder)
+        entries = rows.select(F.shiftright(KEYS[name], BLOCK_BITS).alias("block"), F.col("_metadata.file_name").alias("file")).distinct()
+        entries.write.mode(mode).parquet(self.index_path(name))
+
+    def holding(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a feed table from the files that may hold any of ``keys``, a column named as the feed's key.
+
+        The names of those files reach the driver: no more than the blocks that the keys lie in
+        are spread over. Menu tables are small and read whole.
+        """
+        if name not in INDEXED:
+            return self.read(name)
+        blocks = keys.select(F.shiftright(KEYS[name], BLOCK_BITS).alias("block")).distinct()
+        index = self.spark.read.schema(INDEX_SCHEMA).parquet(self.index_path(name))
+        files = index.join(blocks, "block", "left_semi").select("file").distinct().collect()
+        # A run that stopped before its files joined the table has left entries without a file.
+        paths = [p for p in (f"{self.path(name)}/{f.file}" for f in files) if exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], table_schema(name))
+        return self.spark.read.schema(table_schema(name)).parquet(*paths)
 
     def apply(self, staged: dict[str, DataFrame], with_marts: bool = False) -> Applied:
         """Apply staged deliveries (rows carrying their delivery ``seq``) and record every file in the load log.
@@ -153,7 +207,10 @@ class WarehouseStore:
             for feed, rows in staged.items()
         }
         unlogged = {feed: rows.select("delivery_id").distinct() for feed, rows in fresh.items()}
-        existing = {feed: self.read(feed).join(unlogged[feed], "delivery_id", "left_anti") for feed in FEEDS}
+        existing = {
+            feed: self.holding(feed, ld.mentioned_keys(fresh, feed)).join(unlogged[feed], "delivery_id", "left_anti")
+            for feed in FEEDS
+        }
         result = ld.apply_deliveries(fresh, existing, materialize=lambda df: df.checkpoint())
 
         # Materialise everything derived from the current tables before appending to them.
@@ -161,7 +218,7 @@ class WarehouseStore:
         files = result.files.checkpoint()
 
         for feed in FEEDS:
-            stored = self.read(feed).join(unlogged[feed], "delivery_id", "left_semi").select(KEYS[feed])
+            stored = self.holding(feed, appended[feed]).join(unlogged[feed], "delivery_id", "left_semi").select(KEYS[feed])
             self.append(feed, appended[feed].join(stored, KEYS[feed], "left_anti"))
         self.add_ingredients(self._new_tokens(appended[PRODUCT_TYPES], staged[PRODUCT_TYPES]))
         if with_marts:
@@ -190,7 +247,12 @@ class WarehouseStore:
             return False
 
     def _replace(self, name: str, rows: DataFrame) -> None:
-        rows.select(*table_schema(name).fieldNames()).write.mode("overwrite").parquet(self.path(name))
+        rows = rows.select(*table_schema(name).fieldNames())
+        if name in INDEXED:
+            self._by_key(name, rows).write.mode("overwrite").parquet(self.path(name))
+            self._write_index(name, self.path(name), "overwrite")
+        else:
+            rows.write.mode("overwrite").parquet(self.path(name))
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report on the load next to its tables, replacing the last one, and read it back."""
@@ -275,8 +337,8 @@ class WarehouseStore:
             self.read_mart(INGREDIENT_USAGE)
         except AnalysisException:
             return self.refresh_marts()
-        wh = self.warehouse()
-        fresh = marts.Warehouse(wh.product_types, wh.products, wh.sales_orders, new_lines)
+        orders = self.holding(SALES_ORDERS, new_lines.select("order_id"))
+        fresh = marts.Warehouse(self.read(PRODUCT_TYPES), self.read(PRODUCTS), orders, new_lines)
         self._write_mart(marts.line_sales(fresh, "delivery_id"), LINE_SALES, "dynamic")
         self._write_mart(marts.ingredient_usage(fresh, self.bridge(), "delivery_id"), INGREDIENT_USAGE, "dynamic")
         return self.mart_counts()

@@ -129,3 +129,33 @@ def test_repair_adds_only_what_is_missing(spark):
     repaired = {tuple(r) for r in store.repair_ingredients(order).collect()}
     assert repaired == {("a", "Basil", 1, False), ("a", "Ham", 2, False), ("b", "Ham", 2, True), ("b", "Olive", 3, True)}
     assert not any(r.added for r in store.repair_ingredients(order).collect())
+
+
+def test_a_delivery_reads_only_files_that_may_hold_its_keys(spark):
+    """Deliveries made up for the test; each has order and line numbers of its own range."""
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-keys-"))
+
+    def staged(delivery, orders, lines):
+        columns = {
+            "product_types": ([("t", "T", "Classic", "Ham")], "product_type_id string, name string, category string, ingredients string"),
+            "products": ([("p", "t", "S", 1)], "product_id string, product_type_id string, size string, price int"),
+            "sales_orders": ([(o, "2015-01-01", "12:00:00") for o in orders], "order_id long, order_date string, order_time string"),
+            "order_details": ([(i, o, "p", 1) for i, o in lines], "order_details_id long, order_id long, product_id string, quantity int"),
+        }
+        rows = {feed: spark.createDataFrame(*c).withColumns({"delivery_id": F.lit(delivery).cast("long"), "seq": F.lit(1)}) for feed, c in columns.items()}
+        rows["products"] = rows["products"].withColumn("price", F.col("price").cast("decimal(5,2)"))
+        rows["sales_orders"] = rows["sales_orders"].withColumn("order_date", F.col("order_date").cast("date"))
+        return rows
+
+    for k in range(6):
+        start = k * 1_000_000
+        store.apply(staged(k, range(start, start + 50), [(start + i, start + i) for i in range(50)]), with_marts=True)
+    wanted = spark.createDataFrame([(3_000_007,), (5_000_001,), (77_000_000,)], "order_id long")
+    found = store.holding("sales_orders", wanted)
+    assert len(found.inputFiles()) == 2 < len(store.read("sales_orders").inputFiles())
+    assert {r.order_id // 1_000_000 for r in found.collect()} == {3, 5}
+    assert store.holding("sales_orders", wanted.where("order_id > 70000000")).count() == 0
+    # A re-sent order and a late line of an old order are judged against what those files hold.
+    late = store.apply(staged(9, [3_000_007], [(9_000_000, 3_000_007), (9_000_001, 8_000_000)]), with_marts=True)
+    assert {r.feed: r.loaded for r in late.files.collect()} == {"product_types": 0, "products": 0, "sales_orders": 0, "order_details": 1}
+    assert store.read_mart(LINE_SALES).count() == 301
