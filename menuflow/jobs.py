@@ -25,6 +25,7 @@ from menuflow.session import checkpoint_root, scratch_dir
 from menuflow.sources import csv_inbox, export
 from menuflow.sources.tables import StagedFeeds, delivery_order, feeds_version, read_staged, read_table
 from menuflow.sources.warehouse import INGREDIENT_USAGE, INGREDIENTS, LINE_SALES, LOAD_LOG, WarehouseStore
+from menuflow.streaming import inbox
 
 
 @dataclass(frozen=True)
@@ -356,8 +357,18 @@ def month_replay(spark: SparkSession, root: str, month: str = "2015_06") -> Data
     out = scratch_dir(spark, "monthly-export")
     orders = wh.sales_orders.where(year_month_label("order_date") == month)
     export.export_monthly_csv(orders, wh.order_details, out)
-    inbox = scratch_dir(spark, "inbox")
-    return export.replay_month(spark, out, inbox, month)
+    return export.replay_months(spark, out, scratch_dir(spark, "inbox"), [month]).select("feed", "rows")
+
+
+def monthly_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the warehouse from its monthly exports through the inbox; what each month loaded."""
+    target = WarehouseStore(spark, scratch_dir(spark, "rebuilt-warehouse"))
+    return inbox.backfill(spark, load_warehouse(spark, root).store, target, scratch_dir(spark, "backfill"))
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ingredient mart with an id for every row, from 1 without gaps."""
+    return load_warehouse(spark, root).store.number_mart(INGREDIENT_USAGE).select("id", "order_date", "ingredient")
 
 
 def csv_staging_load(spark: SparkSession, root: str) -> DataFrame:

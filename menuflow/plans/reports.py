@@ -11,6 +11,7 @@ calendar (days, months) or the menu (names, categories), never over lines.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from menuflow.functions.calendar import (
     previous_period_start,
     year_month_label,
 )
+from menuflow.operators.ingredients import top_ingredients
 
 DEFAULT_CATEGORY = "Classic"
 TOP_K = 10
@@ -247,3 +249,30 @@ def price_history(staged_products: DataFrame, products: DataFrame, deliveries: D
             F.coalesce(is_kept, F.lit(False)).alias("kept"),
         )
     )
+
+
+def dashboard(line_sales: DataFrame, ingredient_usage: DataFrame) -> DataFrame:
+    """Every chart in one table: (chart, period_start, item, rank, lines, sales, share).
+
+    ``item`` is what a chart breaks its figures down by; columns that a chart lacks are null. Without
+    sales there are no rows.
+    """
+    charts = {
+        "total_sales": (total_sales(line_sales), {"grain": "item"}),
+        "sales_over_time": (sales_over_time(line_sales), {}),
+        "sales_by_category": (sales_by_category(line_sales), {"category": "item"}),
+        "sales_drill_down": (sales_drill_down(line_sales), {"name": "item"}),
+        "busy_days": (busy_days(line_sales), {"order_date": "period_start"}),
+        "top_products": (top_products(line_sales), {"name": "item"}),
+        "top_ingredients": (top_ingredients(ingredient_usage), {"ingredient": "item", "uses": "lines"}),
+        "cross_filter_top_products": (cross_filter_top_products(line_sales), {"name": "item"}),
+        "cross_filter_sales_over_time": (cross_filter_sales_over_time(line_sales), {}),
+    }
+    columns = {"period_start": "date", "item": "string", "rank": "int", "lines": "bigint", "sales": "decimal(26,2)", "share": "double"}
+    rows = []
+    for chart, (frame, names) in charts.items():
+        frame = frame.withColumnsRenamed(names)
+        values = [(F.col(c) if c in frame.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()]
+        rows.append(frame.select(F.lit(chart).alias("chart"), *values))
+    whole = reduce(DataFrame.unionByName, rows)
+    return whole.limit(0) if line_sales.isEmpty() else whole

@@ -50,6 +50,12 @@ def listing(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted((e for e in entries if not e.name.startswith((".", "_"))), key=lambda e: e.name)
 
 
+def stamp(spark: SparkSession, path: str, moment: datetime) -> None:
+    """Set a file's modification time, where the storage keeps one."""
+    target, system = _path(spark, path)
+    system.setTimes(target, int(moment.timestamp() * 1000), -1)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; the new name must be free. Folders above it are made."""
     old, system = _path(spark, source)

@@ -22,7 +22,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -313,6 +313,25 @@ class WarehouseStore:
         """A stored mart with its ``year_month`` partition column."""
         return self.spark.read.schema(MART_SCHEMAS[name]).parquet(self.path(name))
 
+    def number_mart(self, name: str) -> DataFrame:
+        """Store a copy of a mart whose rows have an ``id`` from 1 to their number, and read it back.
+
+        An id is the row's place in its file plus the rows of all files before it. Only the list of
+        files is put in order, so numbering moves no mart row to another task.
+        """
+        rows = self.read_mart(name).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+        sizes = rows.groupBy("file").agg(F.count(F.lit(1)).alias("size"))
+        earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sizes.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+        numbered = rows.join(starts, "file").withColumn("id", F.col("start") + F.col("place") + 1)
+        return self.write_report(f"{name}_numbered", numbered.drop("file", "start", "place"))
+
+    def copy_menu(self, source: WarehouseStore) -> None:
+        """Take over the product types, products and ingredients of another warehouse, replacing one's own."""
+        self.init()
+        for name in (PRODUCT_TYPES, PRODUCTS, INGREDIENTS, PRODUCT_INGREDIENTS):
+            self._replace(name, source.read(name))
+
     def refresh_marts(self) -> DataFrame:
         """Overwrite both marts from the current warehouse; returns (mart, rows)."""
         wh = self.warehouse()

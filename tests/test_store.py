@@ -74,6 +74,8 @@ def test_date_range_prunes_stored_mart_months(spark):
     assert "PartitionFilters: [isnotnull(year_month" in plan
     days = [r.order_date for r in ranged.collect()]
     assert days and min(days).isoformat() >= "2015-03-01" and max(days).isoformat() < "2015-05-01"
+    ids = sorted(r.id for r in store.number_mart(INGREDIENT_USAGE).select("id").collect())
+    assert ids == list(range(1, store.read_mart(INGREDIENT_USAGE).count() + 1))
     whole = reports.busy_days(mart.drop("year_month"), "2015-03-01", "2015-05-01")
     assert _rows(ranged) == _rows(whole)
 
