@@ -147,15 +147,16 @@ def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, nearb
     # A term is in no fewer texts than it is near values in, which rules most words out before all texts are read.
     near = around.where("term IS NOT NULL").groupBy("term").agg(F.countDistinct("text_hash").alias("near_texts"))
     pairs = pairs.join(values, "value").join(near, "term").where(discloses("near_texts")).checkpoint()
-    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM_PATTERN), F.lit(0))))
-    uses = documents.select("text_hash", words.alias("word")).select("text_hash", "word", term)
     candidates = _if_small(pairs.select("term").distinct().checkpoint())
-    uses = uses.join(candidates, "term", "left_semi").distinct().checkpoint()
-    frequencies = uses.groupBy("term").agg(F.countDistinct("text_hash").alias("term_texts"))
-    told = pairs.join(frequencies, "term").where(discloses("term_texts"))
-    return uses.join(told.select("term").distinct(), "term", "left_semi").groupBy("text_hash").agg(
-        F.sort_array(F.collect_set("word")).alias("terms")
-    )
+    words = F.regexp_extract_all("text", F.lit(TERM_PATTERN), F.lit(0))
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(F.lower(word))))
+    uses = documents.select("text_hash", F.explode(hashes).alias("term")).join(candidates, "term", "left_semi").distinct()
+    frequencies = uses.groupBy("term").agg(F.count("*").alias("term_texts"))
+    told = pairs.join(frequencies, "term").where(discloses("term_texts")).select("term").distinct().checkpoint()
+    # The words of the few telling terms are looked up in the texts again, so no other word is ever stored.
+    written = documents.select("text_hash", F.explode(F.array_distinct(words)).alias("word")).select("text_hash", "word", term)
+    told_words = written.join(_if_small(told), "term", "left_semi")
+    return told_words.groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("terms"))
 
 
 def private_spans(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
