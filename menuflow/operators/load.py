@@ -58,7 +58,8 @@ PARENTLESS = (PRODUCT_TYPES, SALES_ORDERS)
 class LoadResult:
     """Outcome of applying deliveries.
 
-    ``files``: one row per file (feed, delivery_id, rows, loaded, status, reason).
+    ``files``: one row per file (feed, delivery_id, rows, loaded, status, faults), where
+    ``faults`` counts what rejected it or made it fail, by kind.
     ``appended[feed]``: rows appended by this run (feed columns and delivery_id).
     ``winners[feed]``: every loaded key with the position it was first loaded at,
     rows already in the warehouse included (at epoch 0).
@@ -87,35 +88,49 @@ def with_delivery_order(staged: StagedFeeds, feeds: Iterable[str] = FEEDS) -> di
     return {feed: staged.feed(feed).join(order, "delivery_id") for feed in feeds}
 
 
+def _missing_values(feed: str) -> Column:
+    """How many of a row's required columns are null."""
+    missing = F.lit(0)
+    for c in REQUIRED[feed]:
+        missing = missing + F.col(c).isNull().cast("int")
+    return missing
+
+
 def _file_flags(rows: DataFrame, feed: str) -> DataFrame:
-    """Per file: row count, position, why it is rejected (null if it is not) and whether a required value is null.
+    """Per file: row count, position, the faults that reject it and the number of missing required values.
 
-    The key check runs as a two-level aggregate: rows per (file, key), then per file.
+    ``faults`` maps each kind of fault to its number of rows: ``null_key``, ``repeated_key`` and
+    ``value`` (an invalid time). The key check runs as a two-level aggregate: rows per
+    (file, key), then per file.
     """
     key = KEYS[feed]
     bad = F.lit(False)
     if feed == SALES_ORDERS:
         bad = F.col("order_time").isNotNull() & ~F.col("order_time").rlike(TIME_PATTERN)
-    any_null = F.lit(False)
-    for c in REQUIRED[feed]:
-        any_null = any_null | F.col(c).isNull()
     per_key = rows.groupBy("delivery_id", key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.max(bad.cast("int")).alias("bad"),
-        F.max(any_null.cast("int")).alias("has_null"),
+        F.count_if(bad).alias("bad"),
+        F.sum(_missing_values(feed)).alias("missing"),
         F.min("pos").alias("pos"),
     )
-    return per_key.groupBy("delivery_id").agg(
+    per_file = per_key.groupBy("delivery_id").agg(
         F.sum("n").alias("rows"),
         F.min("pos").alias("pos"),
-        F.concat_ws(
-            ", ",
-            F.max(F.when(F.col(key).isNull(), F.lit("null key"))),
-            F.max(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.lit("repeated key"))),
-            F.max(F.when(F.col("bad") > 0, F.lit("invalid time"))),
-        ).alias("reason"),
-        (F.max("has_null") > 0).alias("has_null"),
-    ).withColumn("rejected", F.col("reason") != "")
+        F.sum("missing").alias("missing"),
+        F.create_map(
+            F.lit("null_key"),
+            F.sum(F.when(F.col(key).isNull(), F.col("n")).otherwise(0)),
+            F.lit("repeated_key"),
+            F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)),
+            F.lit("value"),
+            F.sum("bad"),
+        ).alias("counts"),
+    )
+    return (
+        per_file.withColumn("faults", F.map_filter("counts", lambda _, n: n > 0))
+        .withColumn("rejected", F.size("faults") > 0)
+        .drop("counts")
+    )
 
 
 def _parent_positions(winners: DataFrame, key: str, alias: str) -> DataFrame:
@@ -234,17 +249,11 @@ def apply_deliveries(
         # only rows with a null required value can fail a file, and only those
         # are checked against their parents.
         if feed in PARENTLESS:
-            failed_files = flags.where(F.col("has_null")).select("delivery_id", F.lit(True).alias("failed"))
+            failed_files = flags.where(F.col("missing") > 0).select("delivery_id", F.col("missing").alias("null_values"))
         else:
-            any_null = None
-            for c in REQUIRED[feed]:
-                any_null = F.col(c).isNull() if any_null is None else (any_null | F.col(c).isNull())
-            suspects = rows.where(any_null).join(accepted_files, "delivery_id", "left_semi")
+            suspects = rows.where(_missing_values(feed) > 0).join(accepted_files, "delivery_id", "left_semi")
             failed_files = (
-                _keep_filter(suspects, feed, winners)
-                .select("delivery_id")
-                .distinct()
-                .withColumn("failed", F.lit(True))
+                _keep_filter(suspects, feed, winners).groupBy("delivery_id").agg(F.sum(_missing_values(feed)).alias("null_values"))
             )
 
         status = (
@@ -252,14 +261,14 @@ def apply_deliveries(
             .withColumn(
                 "status",
                 F.when(F.col("rejected"), F.lit(REJECTED))
-                .when(F.coalesce(F.col("failed"), F.lit(False)), F.lit(FAILED))
+                .when(F.col("null_values").isNotNull(), F.lit(FAILED))
                 .otherwise(F.lit(LOADED)),
             )
             .withColumn(
-                "reason",
-                F.when(F.col("status") == FAILED, F.lit("missing required value")).when(F.col("rejected"), F.col("reason")),
+                "faults",
+                F.when(F.col("status") == FAILED, F.create_map(F.lit("null_value"), F.col("null_values"))).otherwise(F.col("faults")),
             )
-            .select("delivery_id", "rows", "status", "reason")
+            .select("delivery_id", "rows", "status", "faults")
         )
         if materialize is not None:
             status = materialize(status)
@@ -294,7 +303,7 @@ def apply_deliveries(
                 F.col("rows").cast("long").alias("rows"),
                 F.coalesce(F.col("loaded"), F.lit(0)).cast("long").alias("loaded"),
                 "status",
-                "reason",
+                "faults",
             )
         )
 

@@ -180,3 +180,36 @@ RESENT_KEY_CONFLICTS_SQL = with_warehouse(
        OR d.quantity IS DISTINCT FROM w.quantity
     """
 )
+
+# Per feed: staged rows, key, parent-checked rows and the required columns.
+_FAULT_SOURCES = (
+    ("product_types", "t", "product_type_id", "t", ("name", "category", "ingredients")),
+    ("products", "p", "product_id", "p_kept", ("size", "price")),
+    ("sales_orders", "o", "order_id", "o", ("order_date", "order_time")),
+    ("order_details", "d", "order_details_id", "d_kept", ("quantity",)),
+)
+
+STAGED_FAULTS_SQL = with_warehouse(
+    "SELECT f.delivery_id, f.feed, f.status, x.fault, CAST(x.faults AS BIGINT) AS faults\n"
+    "FROM faults x JOIN file_status f ON f.delivery_id = x.delivery_id AND f.feed = x.feed AND f.status = x.status\n"
+    "WHERE x.faults > 0",
+    "faults AS (\n"
+    + "\nUNION ALL\n".join(
+        f"""
+    SELECT delivery_id, '{feed}' AS feed, 'rejected' AS status, 'null_key' AS fault, count(*) AS faults
+    FROM {rows} WHERE {key} IS NULL GROUP BY delivery_id
+    UNION ALL
+    SELECT delivery_id, '{feed}', 'rejected', 'repeated_key', sum(n)
+    FROM (SELECT delivery_id, count(*) AS n FROM {rows} WHERE {key} IS NOT NULL GROUP BY delivery_id, {key}) WHERE n > 1
+    GROUP BY delivery_id
+    UNION ALL
+    SELECT delivery_id, '{feed}', 'failed', 'null_value', sum({" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in required)})
+    FROM {kept} GROUP BY delivery_id""".strip("\n")
+        for feed, rows, key, kept, required in _FAULT_SOURCES
+    )
+    + f"""
+    UNION ALL
+    SELECT delivery_id, 'sales_orders', 'rejected', 'value', count(*)
+    FROM o WHERE NOT regexp_full_match(order_time, '{ORDER_TIME_PATTERN}') GROUP BY delivery_id
+)""",
+)

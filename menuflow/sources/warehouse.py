@@ -64,7 +64,7 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("loaded", T.LongType()),
         T.StructField("status", T.StringType()),
-        T.StructField("reason", T.StringType()),
+        T.StructField("faults", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
