@@ -8,6 +8,7 @@ with its marts; later ones read what is stored.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from menuflow.operators import load as ld
 from menuflow.operators import marts
 from menuflow.operators import quality
 from menuflow.plans import forecast as fc
-from menuflow.plans import reports
+from menuflow.plans import forecast_runs, reports
 from menuflow.schemas import FEEDS, PRODUCT_TYPES, PRODUCTS
 from menuflow.session import checkpoint_root, scratch_dir
 from menuflow.sources import csv_inbox, export
@@ -434,8 +435,8 @@ def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     return fc.actual_vs_predicted(split, fc.last_value_predictions(windows))
 
 
-def _fitted(lw: LoadedWarehouse, keys=()) -> DataFrame:
-    return fc.fit_forecasters(_windows(lw, keys), keys)
+def _fitted(lw: LoadedWarehouse) -> DataFrame:
+    return fc.fit_forecaster(_windows(lw))
 
 
 def forecast_train(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +449,7 @@ def forecast_train(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loss_history(spark: SparkSession, root: str) -> DataFrame:
-    """Training and validation loss after each boosting round."""
+    """Training and validation loss after each round of fitting."""
     return fc.loss_history(_fitted(load_warehouse(spark, root)))
 
 
@@ -466,7 +467,7 @@ def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The whole forecast: actual and predicted daily revenue over the test period."""
     lw = load_warehouse(spark, root)
     split = _split_series(lw)
-    fitted = fc.fit_forecasters(fc.lookback_windows(fc.scaler_transform(split)))
+    fitted = fc.fit_forecaster(fc.lookback_windows(fc.scaler_transform(split)))
     return fc.actual_vs_predicted(split, fc.currency_predictions(fitted))
 
 
@@ -477,3 +478,9 @@ def category_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     split = _split_series(lw, keys)
     fitted = fc.fit_forecasters(fc.lookback_windows(fc.scaler_transform(split, keys), keys), keys)
     return fc.actual_vs_predicted(split, fc.currency_predictions(fitted, keys), keys)
+
+
+def monthly_forecast_run(spark: SparkSession, root: str, first_run: dt.date = forecast_runs.FIRST_RUN) -> DataFrame:
+    """Refit at the start of each month and predict its days; every run's predictions are stored."""
+    lw = load_warehouse(spark, root)
+    return forecast_runs.run_forecasts(spark, reports.daily_sales(lw.line_sales()), lw.store.path("revenue_forecast"), first_run)
