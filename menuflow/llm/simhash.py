@@ -29,6 +29,8 @@ SEED = 42
 PARITY_MASKS = [sum(1 << i for i in range(1, 32) if i >> k & 1) for k in range(5)]
 # Hashes whose bits are counted together; bounds the memory for very long texts.
 HASH_BLOCK = 1 << 16
+# A fingerprint is hot when it has more than one in this many of all rows.
+MOST_HOT = 10_000
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -110,13 +112,19 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     """
     checkpoint_root(documents.sparkSession)
     prints = documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     linked = connected_components(links(distinct.select("fp"), max_distance))
     members = linked.union(linked.select("parent", "parent").distinct()).toDF("fp", "root").join(distinct, "fp")
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = members.join(smallest, "root").select("fp", "component_id")
-    groups = distinct.join(found, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(groups, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+    component = F.coalesce("component_id", "first_id").alias("component_id")
+    groups = distinct.join(found, "fp", "left").select("fp", "copies", component).checkpoint()
+    # Fingerprints with a large share of all rows would fill single tasks of a shuffle. There can be
+    # no more than MOST_HOT of them, so they are broadcast.
+    hot = F.col("copies") * MOST_HOT > prints.count()
+    often = F.broadcast(groups.where(hot).drop("copies"))
+    rest = prints.join(often, "fp", "left_anti").join(groups.where(~hot).drop("copies"), "fp")
+    return prints.join(often, "fp").unionByName(rest).select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
