@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from menuflow.llm.texts import byte_texts
 from menuflow.session import checkpoint_root
 
-# Labelled documents that the model is fitted on, and tokens that it can hold.
+# Labelled documents that the model is fitted on. They bound the number of its tokens as well.
 SAMPLE_DOCUMENTS = 20_000
-VOCABULARY = 200_000
 # Texts with a token below which a token says nothing, the prior's weight in tokens, and the cost of each token.
 LEAST_COUNT = 5
 PRIOR = 10.0
@@ -159,7 +158,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_
         F.sum(F.col("toxic") * F.col("count")).alias("toxic"), F.sum("count").alias("count"), F.countDistinct("source").alias("texts")
     )
     totals = counts.agg(F.sum("toxic"), F.sum("count")).first()
-    kept = counts.where(F.col("texts") >= LEAST_COUNT).orderBy(F.desc("count"), "token").limit(VOCABULARY).toPandas()
+    kept = counts.where(F.col("texts") >= LEAST_COUNT).orderBy("token").toPandas()
     toxic, count = kept["toxic"].to_numpy(float), kept["count"].to_numpy(float)
     share = min(max((totals[0] or 0) / max(totals[1] or 0, 1), 1e-6), 1 - 1e-6)
     odds = np.log((toxic + PRIOR * share) / share) - np.log((count - toxic + PRIOR * (1 - share)) / (1 - share))
