@@ -344,6 +344,14 @@ def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     return load_warehouse(spark, root).store.refresh_marts()
 
 
+def missed_line_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Recover lines dropped because their order or product came late, in a copy of the loaded warehouse."""
+    loaded = load_warehouse(spark, root)
+    store = WarehouseStore(spark, scratch_dir(spark, "recovered-warehouse"))
+    store.copy_tables(loaded.store)
+    return store.recover_missed(ld.with_delivery_order(loaded.staged))
+
+
 def monthly_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Write one orders and one order-lines CSV chunk per order month; count what was written."""
     wh = load_warehouse(spark, root).warehouse

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menuflow.functions.calendar import (
@@ -276,3 +276,23 @@ def dashboard(line_sales: DataFrame, ingredient_usage: DataFrame) -> DataFrame:
         rows.append(frame.select(F.lit(chart).alias("chart"), *values))
     whole = reduce(DataFrame.unionByName, rows)
     return whole.limit(0) if line_sales.isEmpty() else whole
+
+
+def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months and categories whose number of sales differs between two states of the sales mart.
+
+    Both states are summed in one aggregate, so no join compares them.
+    """
+    columns = (F.trunc("order_date", "month").alias("period_start"), "category", "total_price")
+    rows = before.select(*columns, F.lit(False).alias("new")).unionByName(after.select(*columns, F.lit(True).alias("new")))
+
+    def sales(new: Column) -> Column:
+        return F.coalesce(F.sum(F.when(new, F.col("total_price"))), F.lit(0)).cast("decimal(26,2)")
+
+    counted = rows.groupBy("period_start", "category").agg(
+        F.count_if(~F.col("new")).alias("lines_before"),
+        sales(~F.col("new")).alias("sales_before"),
+        F.count_if(F.col("new")).alias("lines_after"),
+        sales(F.col("new")).alias("sales_after"),
+    )
+    return counted.where(F.col("lines_before") != F.col("lines_after"))

@@ -19,6 +19,7 @@ hold them, whatever the size of the warehouse.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -226,6 +227,40 @@ class WarehouseStore:
         self.append(LOAD_LOG, files)
         return Applied(files.select("delivery_id", "feed", "rows", "loaded", "status"), appended)
 
+    def recover_missed(self, staged: dict[str, DataFrame]) -> DataFrame:
+        """Offer staged products and order lines again, now that later deliveries have brought their parents.
+
+        ``staged`` is as for :meth:`apply`. First all products are offered, then all lines, each
+        feed in delivery order and under the rules of the load. What is loaded stays as it is.
+        Returns the recovered lines with their order's date and their amount; both marts hold
+        them too. The lines are stored last, so a run that stops early is repeated by the next
+        one; after a finished run there is nothing left to recover.
+        """
+        self.init()
+        if not self.has_marts():
+            self.refresh_marts()
+        last = staged[PRODUCTS].agg(F.max("seq")).first()[0] or 0
+        offered = {feed: rows.where(F.lit(False)) for feed, rows in staged.items()}
+        offered[PRODUCTS] = staged[PRODUCTS]
+        offered[ORDER_DETAILS] = staged[ORDER_DETAILS].withColumn("seq", F.col("seq") + last)
+        existing = {feed: self.holding(feed, ld.mentioned_keys(offered, feed)) for feed in FEEDS}
+        result = ld.apply_deliveries(offered, existing, materialize=lambda df: df.checkpoint())
+        products, lines = (result.appended[feed].checkpoint() for feed in (PRODUCTS, ORDER_DETAILS))
+
+        self.append(PRODUCTS, products)
+        # The marts are replaced by delivery, so they are given all lines of each delivery concerned.
+        concerned = self.read(ORDER_DETAILS).join(lines.select("delivery_id").distinct(), "delivery_id", "left_semi")
+        self.extend_marts(concerned.unionByName(lines))
+        self.append(ORDER_DETAILS, lines)
+
+        orders = self.holding(SALES_ORDERS, lines).select("order_id", "order_date")
+        prices = self.read(PRODUCTS).select("product_id", "price")
+        return (
+            lines.join(prices, "product_id")
+            .join(orders, "order_id")
+            .select(*table_schema(ORDER_DETAILS).fieldNames(), "order_date", (F.col("quantity") * F.col("price")).alias("amount"))
+        )
+
     def write_first_load(self, result: ld.LoadResult, tokens: DataFrame) -> None:
         """Store the outcome of a first load with its ingredients and marts, the load log last.
 
@@ -328,10 +363,22 @@ class WarehouseStore:
 
     def copy_menu(self, source: WarehouseStore) -> None:
         """Take over the product types, products and ingredients of another warehouse, replacing one's own."""
+        self.copy_tables(source, (PRODUCT_TYPES, PRODUCTS, INGREDIENTS, PRODUCT_INGREDIENTS))
+
+    def copy_tables(self, source: WarehouseStore, names: Iterable[str] = (*WAREHOUSE_TABLES, LOAD_LOG)) -> None:
+        """Take over tables of another warehouse, replacing one's own."""
         self.init()
-        for name in (PRODUCT_TYPES, PRODUCTS, INGREDIENTS, PRODUCT_INGREDIENTS):
+        for name in names:
             self._replace(name, source.read(name))
 
+    def has_marts(self) -> bool:
+        try:
+            self.read_mart(LINE_SALES)
+            self.read_mart(INGREDIENT_USAGE)
+        except AnalysisException:
+            return False
+        return True
+
     def refresh_marts(self) -> DataFrame:
         """Overwrite both marts from the current warehouse; returns (mart, rows)."""
         wh = self.warehouse()
@@ -351,10 +398,7 @@ class WarehouseStore:
         appending them equals a full rebuild at a cost that follows the
         delivery, not the warehouse. Returns (mart, rows).
         """
-        try:
-            self.read_mart(LINE_SALES)
-            self.read_mart(INGREDIENT_USAGE)
-        except AnalysisException:
+        if not self.has_marts():
             return self.refresh_marts()
         orders = self.holding(SALES_ORDERS, new_lines.select("order_id"))
         fresh = marts.Warehouse(self.read(PRODUCT_TYPES), self.read(PRODUCTS), orders, new_lines)

@@ -31,50 +31,48 @@ def read_rows(root: str, name: str) -> list[dict]:
     return pq.read_table(f"{root}/{name}.parquet").to_pylist()
 
 
-def sequential_load(root: str):
+def offer_file(loaded: dict[str, dict], feed: str, rows: list[dict]) -> tuple[int, int, str]:
+    """Apply one delivery file to ``loaded``; returns (rows, loaded, status)."""
+    key = KEYS[feed]
+    keys = [r[key] for r in rows]
+    rejected = any(k is None for k in keys) or len(set(keys)) != len(keys)
+    if feed == "sales_orders":
+        rejected = rejected or any(r["order_time"] is not None and not TIME.match(r["order_time"]) for r in rows)
+    if rejected:
+        return len(rows), 0, "rejected"
+    if feed == "products":
+        kept = [r for r in rows if r["product_type_id"] in loaded["product_types"]]
+    elif feed == "order_details":
+        kept = [r for r in rows if r["order_id"] in loaded["sales_orders"] and r["product_id"] in loaded["products"]]
+    else:
+        kept = rows
+    if any(r[c] is None for r in kept for c in REQUIRED[feed]):
+        return len(rows), 0, "failed"
+    n = 0
+    for r in kept:
+        if r[key] not in loaded[feed]:
+            loaded[feed][r[key]] = r
+            n += 1
+    return len(rows), n, "loaded"
+
+
+def sequential_load(root: str, offered_again: tuple[str, ...] = ()):
     """Returns (files, loaded) where files[(delivery_id, feed)] = (rows, loaded, status)
-    and loaded[feed][key] = the staged row that loaded it."""
+    and loaded[feed][key] = the staged row that loaded it.
+
+    Afterwards all files of the feeds ``offered_again`` are offered once more, feed by feed."""
     deliveries = sorted(read_rows(root, "deliveries"), key=lambda d: (d["received_at"], d["delivery_id"]))
-    staged = {feed: read_rows(root, feed) for feed in FEEDS}
     by_delivery = {feed: {} for feed in FEEDS}
     for feed in FEEDS:
-        for row in staged[feed]:
+        for row in read_rows(root, feed):
             by_delivery[feed].setdefault(row["delivery_id"], []).append(row)
     loaded = {feed: {} for feed in FEEDS}
     files = {}
     for d in deliveries:
-        did = d["delivery_id"]
         for feed in FEEDS:
-            rows = by_delivery[feed].get(did)
-            if not rows:
-                continue
-            key = KEYS[feed]
-            keys = [r[key] for r in rows]
-            rejected = any(k is None for k in keys) or len(set(keys)) != len(keys)
-            if feed == "sales_orders":
-                rejected = rejected or any(
-                    r["order_time"] is not None and not TIME.match(r["order_time"]) for r in rows
-                )
-            if rejected:
-                files[(did, feed)] = (len(rows), 0, "rejected")
-                continue
-            if feed == "products":
-                kept = [r for r in rows if r["product_type_id"] in loaded["product_types"]]
-            elif feed == "order_details":
-                kept = [
-                    r
-                    for r in rows
-                    if r["order_id"] in loaded["sales_orders"] and r["product_id"] in loaded["products"]
-                ]
-            else:
-                kept = rows
-            if any(r[c] is None for r in kept for c in REQUIRED[feed]):
-                files[(did, feed)] = (len(rows), 0, "failed")
-                continue
-            n = 0
-            for r in kept:
-                if r[key] not in loaded[feed]:
-                    loaded[feed][r[key]] = r
-                    n += 1
-            files[(did, feed)] = (len(rows), n, "loaded")
+            if rows := by_delivery[feed].get(d["delivery_id"]):
+                files[(d["delivery_id"], feed)] = offer_file(loaded, feed, rows)
+    for feed in offered_again:
+        for d in deliveries:
+            offer_file(loaded, feed, by_delivery[feed].get(d["delivery_id"], []))
     return files, loaded
