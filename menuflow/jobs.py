@@ -20,7 +20,7 @@ from menuflow.operators import load as ld
 from menuflow.operators import marts
 from menuflow.operators import quality
 from menuflow.plans import forecast as fc
-from menuflow.plans import forecast_runs, reports
+from menuflow.plans import demand, forecast_runs, reports
 from menuflow.schemas import FEEDS, PRODUCT_TYPES, PRODUCTS
 from menuflow.session import checkpoint_root, scratch_dir
 from menuflow.sources import csv_inbox, export
@@ -326,6 +326,11 @@ def ingredient_usage_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ing.usage_by_day(load_warehouse(spark, root).ingredient_usage())
 
 
+def ingredient_demand_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2015, 12, 7)) -> DataFrame:
+    """Expected and actual uses of each ingredient in the week from ``start``."""
+    return demand.ingredient_demand(load_warehouse(spark, root).ingredient_usage(), start)
+
+
 def top_ingredients(spark: SparkSession, root: str, start=None, end=None, k: int = 10) -> DataFrame:
     """The ten most used ingredients in [start, end) with their share of the ten."""
     return ing.top_ingredients(reports.filter_date_range(load_warehouse(spark, root).ingredient_usage(), start, end), k)
