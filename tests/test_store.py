@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
+from menuflow.operators import marts
 from menuflow.schemas import FEEDS, KEYS, ORDER_DETAILS
 from menuflow.sources.tables import read_staged
 from menuflow.sources.warehouse import INGREDIENT_USAGE, INGREDIENTS, LINE_SALES, LOAD_LOG, PRODUCT_INGREDIENTS, WarehouseStore
@@ -161,3 +162,14 @@ def test_a_delivery_reads_only_files_that_may_hold_its_keys(spark):
     late = store.apply(staged(9, [3_000_007], [(9_000_000, 3_000_007), (9_000_001, 8_000_000)]), with_marts=True)
     assert {r.feed: r.loaded for r in late.files.collect()} == {"product_types": 0, "products": 0, "sales_orders": 0, "order_details": 1}
     assert store.read_mart(LINE_SALES).count() == 301
+
+
+def test_the_ingredient_mart_is_made_without_moving_lines(spark):
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-marts-"))
+    store.apply(ld.with_delivery_order(read_staged(spark, data_dir("sf0.001"))), with_marts=True)
+    usage = marts.ingredient_usage(store.warehouse(), store.bridge(), sold=store.read_mart(LINE_SALES))
+    plan = usage._jdf.queryExecution().executedPlan().toString()
+    last_join = plan.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
+    assert "Exchange" not in last_join and "line_sales" in last_join
+    expected = marts.ingredient_usage(store.warehouse(), store.bridge())
+    assert _rows(usage) == _rows(expected) == _rows(store.read_mart(INGREDIENT_USAGE).select("order_date", "ingredient"))
