@@ -18,7 +18,7 @@ from tests.conftest import data_dir
 
 
 def _rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(tuple(tuple(sorted(v.items())) if isinstance(v, dict) else v for v in r) for r in df.collect())
 
 
 def test_two_runs_equal_one_and_marts_stay_current(spark):
