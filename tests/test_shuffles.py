@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from menuflow.session import SHUFFLE_ROWS, shuffles_for
+from menuflow.plans.reports import products_bought_together
+from menuflow.session import SHUFFLE_ROWS, checkpoint_root, shuffles_for
 from menuflow.sources.warehouse import INGREDIENT_USAGE, WarehouseStore
 
 
@@ -37,3 +38,18 @@ def test_shuffles_grow_with_their_rows(spark):
     with shuffles_for(spark, 1000 * SHUFFLE_ROWS + 1):
         assert spark.conf.get(name) == "1001"
     assert spark.conf.get(name) == own
+
+
+def test_pairs_are_counted_in_one_pass_over_the_lines(spark):
+    checkpoint_root(spark)
+    read = spark.sparkContext.accumulator(0)
+    lines = [(1, "a"), (1, "b"), (1, "b"), (2, "b"), (2, "a"), (2, "C"), (3, "a"), (4, "d")]
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    named = spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).map(counted), "order_id long, name string")
+    got = {tuple(r) for r in products_bought_together(named).collect()}
+    assert got == {("a", "b", 2, 3, 2, 4 / 3), ("C", "a", 1, 1, 3, 4 / 3), ("C", "b", 1, 1, 2, 2.0)}
+    assert read.value == len(lines)
