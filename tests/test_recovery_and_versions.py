@@ -27,6 +27,12 @@ def test_recovery_matches_a_sequential_second_offer(spark):
     staged = ld.with_delivery_order(read_staged(spark, root))
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-recovered-"))
     store.apply(staged, with_marts=True)
+    copy = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-copied-"))
+    copy.copy_marts(store)
+    assert all(_rows(copy.read_mart(mart)) == _rows(store.read_mart(mart)) for mart in (LINE_SALES, INGREDIENT_USAGE))
+    # Lines that are stored and complete are not offered again.
+    offered = store._unloaded_lines(staged["order_details"]).where("quantity IS NOT NULL AND product_id IS NOT NULL AND order_id IS NOT NULL")
+    assert offered.join(store.read("order_details"), "order_details_id", "left_semi").isEmpty()
     got = {r.order_details_id: r for r in store.recover_missed(staged).collect()}
 
     before = sequential_load(root)[1]["order_details"]
