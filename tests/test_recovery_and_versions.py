@@ -14,6 +14,7 @@ from menuflow.plans.reports import sales_changes
 from menuflow.sources.mart_versions import MartVersions
 from menuflow.sources.tables import read_staged
 from menuflow.sources.warehouse import INGREDIENT_USAGE, LINE_SALES, WarehouseStore
+from menuflow.streaming.inbox import backfill
 from tests.conftest import data_dir
 from tests.sequential_load import sequential_load
 
@@ -92,3 +93,10 @@ def test_readers_see_whole_versions(spark):
         ("2015-02-01", "Veggie", 1, "4.00", 0, "0.00"),
         ("2015-03-01", "classic", 0, "0.00", 1, "3.00"),
     }
+
+
+def test_backfill_of_a_warehouse_without_orders_leaves_empty_marts(spark):
+    source, target = (WarehouseStore(spark, tempfile.mkdtemp(prefix=f"store-{name}-")) for name in ("empty", "rebuilt"))
+    source.init()
+    assert backfill(spark, source, target, tempfile.mkdtemp(prefix="backfill-")).isEmpty()
+    assert target.read_mart(LINE_SALES).isEmpty() and target.read_mart(INGREDIENT_USAGE).isEmpty()
