@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from menuflow.plans.reports import products_bought_together
 from menuflow.session import SHUFFLE_ROWS, checkpoint_root, shuffles_for
+from menuflow.sources.csv_inbox import physical_lines_from_folder
 from menuflow.sources.warehouse import INGREDIENT_USAGE, WarehouseStore
 
 
@@ -53,3 +54,15 @@ def test_pairs_are_counted_in_one_pass_over_the_lines(spark):
     got = {tuple(r) for r in products_bought_together(named).collect()}
     assert got == {("a", "b", 2, 3, 2, 4 / 3), ("C", "a", 1, 1, 3, 4 / 3), ("C", "b", 1, 1, 2, 2.0)}
     assert read.value == len(lines)
+
+
+def test_numbering_lines_moves_none_of_them(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("order_id\n1\n2\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were estimated too large
+    try:
+        lines = physical_lines_from_folder(spark, str(tmp_path / "*.csv"))
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "order_id"), (2, "1"), (3, "2")]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
