@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from menuflow.plans.reports import products_bought_together
-from menuflow.session import SHUFFLE_ROWS, checkpoint_root, shuffles_for
+from menuflow.session import SHUFFLE_ROWS, TASK_BYTES, checkpoint_root, shuffles_for
 from menuflow.sources.csv_inbox import physical_lines_from_folder
 from menuflow.sources.warehouse import INGREDIENT_USAGE, WarehouseStore
 
@@ -41,6 +41,18 @@ def test_shuffles_grow_with_their_rows(spark):
     assert spark.conf.get(name) == own
 
 
+def test_tasks_read_and_join_no_more_than_they_can_hold(spark, tmp_path):
+    for i in range(16):
+        spark.range(i * 1_000_000, (i + 1) * 1_000_000, numPartitions=1).write.parquet(f"{tmp_path}/ids/part={i}")
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own = spark.conf.get(name)
+    files = spark.read.parquet(f"{tmp_path}/ids")
+    with shuffles_for(spark, 16_000_000):
+        assert spark.conf.get(name) == str(TASK_BYTES)
+        assert files.rdd.getNumPartitions() == 16
+    assert spark.conf.get(name) == own
+
+
 def test_pairs_are_counted_in_one_pass_over_the_lines(spark):
     checkpoint_root(spark)
     read = spark.sparkContext.accumulator(0)
