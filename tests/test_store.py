@@ -12,8 +12,9 @@ from menuflow.operators import ingredients as ing
 from menuflow.operators import load as ld
 from menuflow.operators import marts
 from menuflow.schemas import FEEDS, KEYS, ORDER_DETAILS
+from menuflow.sources.mart_versions import MartVersions
 from menuflow.sources.tables import read_staged
-from menuflow.sources.warehouse import INGREDIENT_USAGE, INGREDIENTS, LINE_SALES, LOAD_LOG, PRODUCT_INGREDIENTS, WarehouseStore
+from menuflow.sources.warehouse import INGREDIENT_USAGE, INGREDIENTS, LINE_SALES, LOAD_LOG, MART_SCHEMAS, PRODUCT_INGREDIENTS, WarehouseStore
 from tests.conftest import data_dir
 
 
@@ -53,6 +54,32 @@ def test_two_runs_equal_one_and_marts_stay_current(spark):
     assert {feed: twice.read(feed).count() for feed in FEEDS} == before
 
 
+def test_a_branch_writes_only_what_it_adds(spark):
+    staged = ld.with_delivery_order(read_staged(spark, data_dir("sf0.001")))
+    first, second = ({feed: rows.where(part) for feed, rows in staged.items()} for part in ("seq <= 13", "seq > 13"))
+    whole, base = (WarehouseStore(spark, tempfile.mkdtemp(prefix=f"store-{name}-")) for name in ("whole", "base"))
+    whole.apply(staged, with_marts=True)
+    base.apply(first, with_marts=True)
+    original = {mart: _rows(base.read_mart(mart)) for mart in (LINE_SALES, INGREDIENT_USAGE)}
+
+    branch = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-branch-"), base)
+    versions = MartVersions(spark, tempfile.mkdtemp(prefix="store-versions-"))
+    assert versions.publish(base) == 1 and versions.publish(branch, base_version=1) == 2
+    assert versions.marts(2)[LINE_SALES].count() == versions.marts(1)[LINE_SALES].count() == original[LINE_SALES].total()
+    branch.apply(second, with_marts=True)
+    for name in (*FEEDS, INGREDIENTS, PRODUCT_INGREDIENTS, LOAD_LOG):
+        assert _rows(branch.read(name)) == _rows(whole.read(name)), name
+    assert versions.publish(branch, base_version=1) == 3
+    for _ in range(2):
+        for mart, rows in original.items():
+            expected = _rows(whole.read_mart(mart))
+            assert _rows(branch.read_mart(mart)) == expected == _rows(versions.marts(3)[mart].select(*whole.read_mart(mart).columns))
+            assert _rows(base.read_mart(mart)) == rows == expected - _rows(spark.read.schema(MART_SCHEMAS[mart]).parquet(branch.path(mart)))
+        branch.refresh_marts()
+    ids = sorted(r.id for r in branch.number_mart(INGREDIENT_USAGE).select("id").collect())
+    assert ids == list(range(1, whole.read_mart(INGREDIENT_USAGE).count() + 1))
+
+
 def test_init_keeps_existing_rows(spark):
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-init-"))
     empty = {r.table_name: r.row_count for r in store.init().collect()}
