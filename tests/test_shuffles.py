@@ -78,3 +78,12 @@ def test_numbering_lines_moves_none_of_them(spark, tmp_path):
         assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_file_names_are_taken_apart_once_per_file_and_not_per_line(spark, tmp_path):
+    (tmp_path / "d1").mkdir()
+    (tmp_path / "d1" / "orders.csv").write_text("order_id\n1\n")
+    lines = physical_lines_from_folder(spark, str(tmp_path / "*/*.csv"))
+    assert {(r.delivery, r.feed_file, r.line) for r in lines.collect()} == {("d1", "orders", "order_id"), ("d1", "orders", "1")}
+    per_line = lines._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "regexp_extract(" not in per_line
